@@ -319,7 +319,8 @@ with l as (select pr.prescriptionID, m.maxPrice, pl.quantity from prescription p
   join treatment t on t.treatmentID = pr.treatmentID join prescription_line pl on pl.prescriptionID = pr.prescriptionID
   join medicine m on m.medicineID = pl.medicineID where pr.pharmacyID = 8 and year(t.date) = 2022),
 a as (select cast(round(sum({value}) * 100) as hugeint) as c, count(distinct prescriptionID) as n from l)
-select case when n = 0 then cast(0 as decimal(10,2)) else {S.mean('c', 'n', 2, 10)} * 0.01 end as average_cost from a
+select case when n = 0 then cast(0 as decimal(10,2))
+  else cast(sign(c) * ((2*abs(c) + n) // (2*n)) * 0.01 as decimal(10,2)) end as average_cost from a
 """
 
 
