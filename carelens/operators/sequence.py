@@ -14,19 +14,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.sources.logs import work_dir
+
 # monotonically_increasing_id() keeps the partition index above bit 33 and
 # the row's position inside its partition below it.
 _POSITION_BITS = 33
 
 
 def _ranged(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Range-partition and sort by ``order``; tag each row with (partition, position)."""
+    """Range-partition and sort by ``order``; tag each row with (partition, position).
+
+    Two plans over the same input can sample different range bounds, so the
+    tagged rows are checkpointed (written once to the shared checkpoint
+    folder) and every later use reads that one copy.
+    """
     mask = (1 << _POSITION_BITS) - 1
+    work_dir(df.sparkSession)
     return (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(mask)))
+        .checkpoint()
     )
 
 

@@ -119,6 +119,12 @@ def max_of(df: DataFrame, col: str) -> int:
     return int(v) if v is not None else 0
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that this library created in the same run (never an input)."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

@@ -74,6 +74,9 @@ REFERENCES: tuple[tuple[str, str, str, str], ...] = (
 # Output logs written by the change pipelines.
 PLACES_ADDED_DDL = "placeID bigint, placeName string, placeType string, timeAdded timestamp_ntz"
 KEEP_LOG_DDL = "id bigint, medicineID bigint, quantity int"
+# Keep_Log as stored: the published columns plus what an incremental run needs
+# (the update's seq and stock row, and the quantity it set).
+KEEP_LOG_STORED_DDL = KEEP_LOG_DDL + ", seq bigint, pharmacyID bigint, new_quantity int"
 
 
 def schema_of(name: str) -> StructType:
