@@ -179,3 +179,15 @@ def append_places(spark: SparkSession, source, log_path: str,
                   first_sighting: bool = False) -> PlaceLogResult:
     """Append to the log at ``log_path`` and return the new entries and rejected inserts."""
     return _run(spark, source, log_path, first_sighting)
+
+
+PLACES_ADDED_CORRECTED_SQL = """
+with a as (select * from address where city is not null and state is not null),
+s as (select addressID, added_at, city as placeName, 'city' as placeType, 0 as k from a
+  union all select addressID, added_at, state, 'state', 1 from a),
+f as (select placeType, placeName, arg_min(struct_pack(addressID, k, added_at), struct_pack(addressID, k)) as e
+  from s group by placeType, placeName)
+select cast(row_number() over (order by e.addressID, e.k) as bigint) as placeID, placeName, placeType,
+  e.added_at as timeAdded
+from f order by placeID
+"""
