@@ -113,8 +113,8 @@ def _relative_tags(t, low, high) -> DataFrame:
     The comparison is exact: ``price * n < low * sum`` instead of a rounded mean.
     """
     m = t.medicine
-    n = m.agg(F.count("maxPrice")).scalar()
-    s = m.agg(F.sum("maxPrice")).scalar()
+    stats = m.agg(F.struct(F.count("maxPrice").alias("n"), F.sum("maxPrice").alias("s"))).scalar()
+    n, s = stats.getField("n"), stats.getField("s")
     scaled = F.col("maxPrice") * n
     lo, hi = F.lit(Decimal(str(low))), F.lit(Decimal(str(high)))
     tag = F.when(scaled < s * lo, "affordable").when(scaled > s * hi, "costly")

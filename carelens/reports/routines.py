@@ -244,8 +244,10 @@ def insurer_market_recommendation(spark: SparkSession, source, state: str = "VT"
         F.when(zero, F.lit(Decimal("0")).cast("decimal(18,4)"))
         .otherwise(ratio(F.col("patients"), F.col("insurers"))).alias("insurance_patient_ratio"),
     )
-    n = per_state.agg(F.count(F.lit(1))).scalar()
-    total = per_state.agg(F.sum("insurance_patient_ratio")).scalar()
+    stats = per_state.agg(
+        F.struct(F.count(F.lit(1)).alias("n"), F.sum("insurance_patient_ratio").alias("s"))
+    ).scalar()
+    n, total = stats.getField("n"), stats.getField("s")
     verdict = F.when(F.col("insurance_patient_ratio") * n < total, "Recommended").otherwise("Not Recommended")
     return per_state.withColumn("Reccomendation", verdict).where(code_is(F.col("state"), state))
 
