@@ -100,19 +100,53 @@ class LogTable:
         runs = self.committed_runs()
         return (max(runs) + 1) if runs else 1
 
-    def append(self, df: DataFrame, run: int | None = None) -> int:
+    def append(self, df: DataFrame, run: int | None = None, key: str | None = None,
+               after: int = 0) -> int:
         """Write ``df`` as run ``run`` (default: the next one) unless that run is committed.
 
         Returns the run number.  Writing the same run twice is a no-op, so a
-        replayed micro-batch appends nothing.
+        replayed micro-batch appends nothing.  With ``key``, the rows are
+        checked first: no null in a declared column, and keys unique and
+        greater than ``after`` (the log's largest key so far).
         """
         run = self.next_run() if run is None else run
         if run in self.committed_runs():
             return run
-        df.select(*[f.name for f in self.schema.fields]).write.parquet(self._attempt_path(run))
+        rows = df.select(*[f.name for f in self.schema.fields])
+        if key is not None:
+            check_log_rows(rows, key, after)
+        rows.write.parquet(self._attempt_path(run))
         return run
 
 
+class LogRowsRejected(ValueError):
+    """New log rows break the log's key or not-null rule."""
+
+
+def check_log_rows(rows: DataFrame, key: str, after: int) -> None:
+    """One aggregate over the new rows: nulls, duplicate keys and keys not after ``after``."""
+    nulls = [F.count_if(F.col(c).isNull()) for c in rows.columns]
+    stats = rows.agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("keys"), F.min(key).alias("low"),
+        reduce_sum(nulls).alias("nulls"),
+    ).first()
+    if stats["n"] == 0:
+        return
+    if stats["nulls"]:
+        raise LogRowsRejected(f"{stats['nulls']} null values in new log rows")
+    if stats["keys"] != stats["n"]:
+        raise LogRowsRejected(f"duplicate {key} in new log rows")
+    if stats["low"] <= after:
+        raise LogRowsRejected(f"{key} {stats['low']} does not follow the log's largest {key} {after}")
+
+
+def reduce_sum(cols):
+    total = cols[0]
+    for c in cols[1:]:
+        total = total + c
+    return total
+
+
 def max_of(df: DataFrame, col: str) -> int:
     """The largest value of an integral column, 0 when empty: one scalar to the driver."""
     v = df.agg(F.max(col)).first()[0]

@@ -66,8 +66,9 @@ def start_places_stream(spark: SparkSession, feed: str, log_path: str, checkpoin
         if run in log.committed_runs():
             return
         before = log.read(before_run=run)
-        result = build_place_entries(batch, before, max_of(before, "placeID") + 1)
-        log.append(result.entries, run)
+        last = max_of(before, "placeID")
+        result = build_place_entries(batch, before, last + 1)
+        log.append(result.entries, run, key="placeID", after=last)
 
     stream = read_feed(spark, feed, "address", max_files_per_trigger)
     return _start(stream, handle, checkpoint, available_now, f"places-{os.path.basename(log_path)}")
@@ -120,14 +121,14 @@ def start_stock_log_stream(spark: SparkSession, source, feed: str, log_path: str
         run = batch_id + 1
         if run in log.committed_runs():
             return
-        start = max_of(log.read(before_run=run), "id") + 1
+        last = max_of(log.read(before_run=run), "id")
         # The batch runs the stateful step, which must run exactly once per
         # micro-batch; numbering reads its rows twice, so they are staged in
         # the shared work folder by one write and read back from there.
         stage = scratch_path(spark, f"keep-log-batch-{batch_id}")
         batch.write.parquet(stage)
-        entries = number_rows(spark.read.parquet(stage), ["seq"], "id", start)
-        log.append(entries, run)
+        entries = number_rows(spark.read.parquet(stage), ["seq"], "id", last + 1)
+        log.append(entries, run, key="id", after=last)
         remove_own(spark, stage)
 
     return _start(changes, handle, checkpoint, available_now, f"keep-log-{os.path.basename(log_path)}")

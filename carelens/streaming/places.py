@@ -154,8 +154,9 @@ def _run(spark: SparkSession, source, log_path: str | None, first_sighting: bool
         return build_place_entries(t.address, empty, 1, first_sighting)
     log = LogTable(spark, log_path, PLACES_ADDED_DDL).create_if_missing()
     before = log.read()
-    result = build_place_entries(t.address, before, max_of(before, "placeID") + 1, first_sighting)
-    run = log.append(result.entries)
+    last = max_of(before, "placeID")
+    result = build_place_entries(t.address, before, last + 1, first_sighting)
+    run = log.append(result.entries, key="placeID", after=last)
     return PlaceLogResult(log.read().where(F.col("run") == run).select(*PLACE_COLUMNS), result.rejected)
 
 

@@ -96,8 +96,9 @@ def append_stock_changes(spark: SparkSession, source, log_path: str | None = Non
         return StockLogResult(build_change_log(accepted, None, 1), set_aside)
     log = LogTable(spark, log_path, KEEP_LOG_STORED_DDL).create_if_missing()
     before = log.read()
-    entries = build_change_log(accepted, before, max_of(before, "id") + 1)
-    run = log.append(entries)
+    last = max_of(before, "id")
+    entries = build_change_log(accepted, before, last + 1)
+    run = log.append(entries, key="id", after=last)
     return StockLogResult(log.read().where(F.col("run") == run).drop("run"), set_aside)
 
 

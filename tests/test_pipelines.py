@@ -193,3 +193,19 @@ def test_stream_queries_drain_the_table(spark):
     got = [tuple(r) for r in feeds.stream_places_added(spark, folder).collect()]
     assert got == replay_places(_address_rows(spark, folder), False)
     assert_same(feeds.stream_stock_change_log(spark, folder), duck(folder), stock.STOCK_CHANGE_LOG_SQL, ordered=True)
+
+
+def test_log_rejects_bad_rows(spark):
+    from carelens.sources.logs import LogRowsRejected, LogTable
+
+    log = LogTable(spark, os.path.join(_scratch(), "log"), "id bigint, medicineID bigint, quantity int")
+    log.create_if_missing()
+    dup = spark.createDataFrame([(1, 2, 3), (1, 2, 4)], log.schema)
+    with pytest.raises(LogRowsRejected):
+        log.append(dup, key="id", after=0)
+    with pytest.raises(LogRowsRejected):
+        log.append(spark.createDataFrame([(1, None, 3)], log.schema), key="id", after=0)
+    with pytest.raises(LogRowsRejected):
+        log.append(spark.createDataFrame([(5, 1, 3)], log.schema), key="id", after=5)
+    assert log.append(spark.createDataFrame([(6, 1, 3)], log.schema), key="id", after=5) == 1
+    assert log.read().count() == 1
