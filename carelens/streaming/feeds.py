@@ -22,6 +22,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,24 +85,30 @@ def _apply_updates(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> It
     The rows of one stock row within one micro-batch are ordered here, so a
     micro-batch should be sized (``maxFilesPerTrigger``) to fit a task.
     """
-    rows = pd.concat(list(chunks), ignore_index=True)
+    parts = list(chunks)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    seq = rows["seq"].to_numpy(dtype="int64")
+    qty = rows["quantity"].to_numpy(dtype="int64")
+    order = np.argsort(seq, kind="stable")
+    seq, qty = seq[order], qty[order]
+    keep = np.ones(len(seq), dtype=bool)
+    keep[1:] = seq[1:] != seq[:-1]
     if state.exists:
         last_seq, last_qty = state.get
+        keep &= seq > last_seq
     else:
-        last_seq, last_qty = None, None
-    if last_seq is not None:
-        rows = rows[rows["seq"] > last_seq]
-    rows = rows.drop_duplicates("seq").sort_values("seq")
-    if rows.empty:
-        return
-    if last_qty is None:
         last_qty = int(rows["stock_quantity"].iloc[0])
-    qty = rows["quantity"].astype("int64").to_numpy()
-    prev = pd.Series(qty).shift(1, fill_value=last_qty).to_numpy()
-    state.update((int(rows["seq"].iloc[-1]), int(qty[-1])))
+    seq, qty = seq[keep], qty[keep]
+    if len(seq) == 0:
+        return
+    prev = np.empty_like(qty)
+    prev[0] = last_qty
+    prev[1:] = qty[:-1]
+    state.update((int(seq[-1]), int(qty[-1])))
+    n = len(seq)
     yield pd.DataFrame({
-        "seq": rows["seq"].astype("int64").to_numpy(),
-        "pharmacyID": key[0], "medicineID": key[1],
+        "seq": seq,
+        "pharmacyID": np.full(n, key[0], dtype="int64"), "medicineID": np.full(n, key[1], dtype="int64"),
         "new_quantity": qty.astype("int32"), "quantity": (qty - prev).astype("int32"),
     })
 
