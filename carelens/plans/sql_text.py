@@ -1,6 +1,6 @@
-"""SQL text shared by the reference queries that check the reports.
+"""SQL text shared by the DuckDB restatements that check the reports.
 
-The reference queries are written for DuckDB over the raw tables registered
+The restatements are written for DuckDB over the raw tables registered
 as views under their own names.  They restate each report independently of
 the DataFrame code, so a test can compare the two.  Ratios are computed in
 integers and only then made decimal, so that rounding is exact half-up.
