@@ -22,11 +22,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.samples import labelled_sample, remainder
-from carelens.llm.work import utf8_bytes
 
 #: Training documents and landmarks per language.
 SAMPLE, LANDMARKS = 400, 40
@@ -82,8 +81,10 @@ class LanguageModel:
         return total / len(text)
 
 
-def fit_languages(sample: list[tuple[str, str]]) -> LanguageModel:
-    """Fit the ridge regressions on (text, language) pairs."""
+def fit_languages(sample: list[tuple[str, str]]) -> LanguageModel | None:
+    """Fit the ridge regressions on (text, language) pairs; None without pairs."""
+    if not sample:
+        return None
     languages = sorted({label for _, label in sample})
     # The first block of each document: a training row is as long as a scored one.
     texts = [blocks(lowered(text))[0] for text, _ in sample]
@@ -107,36 +108,26 @@ def fit_languages(sample: list[tuple[str, str]]) -> LanguageModel:
     return model
 
 
-def _identified(model: LanguageModel | None):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = model.columns() if model else None
-        for batch in batches:
-            lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
-            names, scores = [], []
-            for first in range(0, batch.num_rows if model else 0, 64):
-                texts = [blocks(lowered(t or "")) for t in batch.column("text").slice(first, 64).to_pylist()]
-                margins = np.stack([model.margins(text, columns) for text in texts])
-                names += np.array(model.languages, object)[margins.argmax(axis=1)].tolist()
-                scores += np.clip((margins.max(axis=1) + 1) / 2, 0, 1).tolist()
-            names = [n if ok else UNKNOWN for n, ok in zip(names or [UNKNOWN] * batch.num_rows, lettered)]
-            scores = [float(s) if ok else 0.0 for s, ok in zip(scores or [0.0] * batch.num_rows, lettered)]
-            kept = [batch.column(i) for i in range(batch.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             names=[*batch.schema.names[:-1], "lang_pred", "score"])
-    return run
-
-
-def identify_languages(docs: DataFrame, sample: list[tuple[str, str]]) -> DataFrame:
-    """Add lang_pred and score (0 to 1) to (doc_id, text), from a model fitted on ``sample``.
-
-    A null text and one without any letter get ``und`` and 0, as do all if ``sample`` is
-    empty.  Only the text counts; repeated rows get equal answers.
+def language(text: Column, model: LanguageModel | None) -> Column:
+    """The language of a text column as a struct (lang, score), score 0 to 1.
+
+    A null text and one without any letter get ``und`` and 0, as do all without a model.
+    Only the text counts, so repeated rows get equal answers.
     """
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    scored = docs.select("doc_id", "text", lettered).mapInArrow(
-        _identified(fit_languages(sample) if sample else None),
-        "doc_id bigint, text string, lang_pred string, score double")
-    return scored
+    def identify(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        columns = model.columns()
+        for batch in texts:
+            margins = [model.margins(blocks(lowered(text.as_py() or "")), columns) for text in batch]
+            margins = np.array(margins).reshape(-1, len(model.languages))
+            names = np.array(model.languages, object)[margins.argmax(axis=1)]
+            scores = np.clip((margins.max(axis=1) + 1) / 2, 0, 1)
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
+
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    if model is None:
+        return unknown
+    found = F.arrow_udf(identify, "lang string, score double")(text)
+    return F.when(text.rlike(r"\p{L}"), found).otherwise(unknown)
 
 
 def language_sample(docs: DataFrame) -> list[tuple[str, str]]:
@@ -150,4 +141,5 @@ def document_languages(spark, folder: str) -> DataFrame:
     """The predicted language of every document; a third of them is held out from fitting."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = (remainder("doc_id", 3) == 1).alias("held_out")
-    return identify_languages(docs, language_sample(docs)).select("doc_id", held_out, "lang_pred", "score")
+    found = docs.select("doc_id", held_out, language(F.col("text"), fit_languages(language_sample(docs))).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

@@ -147,6 +147,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id.
+
+    Of rows with the same doc_id, one stays.  Rows without doc_id all stay.
+    """
+    kept = near_duplicate_groups(docs, width, percent).where("kept and doc_id is not null").select("doc_id").distinct()
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    one = docs.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by(row, F.xxhash64("text")).alias("row"))
+    return one.select("row.*").union(docs.where("doc_id is null"))
+
+
 def document_groups(spark, folder: str) -> DataFrame:
     """Near-duplicate groups of the table ``documents``, on two-word shingles."""
     return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"), width=2)

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.samples import labelled_sample, remainder
@@ -146,24 +146,18 @@ def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel | None:
     return model
 
 
-def _scored(model: ToxicityModel | None):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gains = model.gains() if model else None
-        for batch in batches:
-            scores = [model.score(gains(text.as_py())) if model else 0.0 for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"),
-                                              pa.array(scores, pa.float64())], names=["doc_id", "text", "score"])
-    return run
+def toxicity_score(text: Column, model: ToxicityModel | None) -> Column:
+    """The score of a text column, 0 to 1; toxic from one half.
 
-
-def score_toxicity(docs: DataFrame, sample: list[tuple[str, int]]) -> DataFrame:
-    """Add score (0 to 1; toxic from one half) to (doc_id, text), from a model fitted on ``sample``.
-
-    Null and empty texts score 0, and so do all if ``sample`` holds fewer than three texts of
-    either class.  Only the text counts; repeated rows get equal scores.
+    Null and empty texts score 0, and so do all without a model.  Only the text counts, so
+    repeated rows get equal scores.
     """
-    return docs.select("doc_id", "text").mapInArrow(
-        _scored(fit_toxicity(sample)), "doc_id bigint, text string, score double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        gains = model.gains()
+        for batch in texts:
+            yield pa.array([model.score(gains(text.as_py())) for text in batch], pa.float64())
+
+    return F.arrow_udf(score, "double")(text) if model else F.lit(0.0)
 
 
 def toxicity_sample(docs: DataFrame, labels: DataFrame) -> list[tuple[str, int]]:
@@ -175,7 +169,7 @@ def toxicity_sample(docs: DataFrame, labels: DataFrame) -> list[tuple[str, int]]
 def document_toxicity(spark, folder: str) -> DataFrame:
     """The toxicity of every document; a fifth of the labelled ones is held out from fitting."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    sample = toxicity_sample(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_toxicity(docs, sample).select(
-        "doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    model = fit_toxicity(toxicity_sample(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+    scored = docs.select("doc_id", (remainder("doc_id", 5) == 0).alias("held_out"),
+                         toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
