@@ -47,46 +47,46 @@ def parent_turns(lines: DataFrame) -> DataFrame:
     return votes.groupBy("conv_id", "turn").agg(F.max(F.struct("n", "origin"))["origin"].alias("parent"))
 
 
-def reply_paths(parents: DataFrame, work: WorkTables) -> DataFrame:
-    """Add ``path``: the turns from a conversation's opening message down to each message.
+def threads(parents: DataFrame, work: WorkTables) -> DataFrame:
+    """Add ``thread``, the turn that opened a message's chain of replies, and ``depth``, the replies since.
 
-    ``parents`` has (conv_id, turn, parent).  Each round doubles the length of the known
-    path, so a chain of n replies takes about log2(n) rounds.
+    ``parents`` has (conv_id, turn, parent).  Each round doubles the distance over which a message
+    knows its ancestor, so a chain of n replies takes about log2(n) rounds.  Only messages that
+    have not reached the opening message take part in a round.
     """
-    paths = work.save(parents.select("conv_id", "turn", F.col("parent").alias("above"),
-                                     F.array("turn").alias("path")), "reply-paths")
-    while paths.where("above is not null").limit(1).count():
-        upper = paths.select("conv_id", F.col("turn").alias("above"), F.col("above").alias("next"),
-                             F.col("path").alias("start"))
-        longer = paths.join(upper, ["conv_id", "above"], "left").select(
-            "conv_id", "turn", F.col("next").alias("above"),
-            F.concat(F.coalesce("start", F.array().cast("array<bigint>")), "path").alias("path"))
-        new = work.save(longer, "reply-paths")
-        work.drop(paths)
-        paths = new
-    return paths.select("conv_id", "turn", "path")
+    opens = F.col("parent").isNull()
+    known = work.save(parents.select(
+        "conv_id", "turn", F.coalesce("parent", "turn").alias("thread"),
+        F.when(opens, 0).otherwise(1).cast("bigint").alias("depth"), opens.alias("done")), "threads")
+    while known.where("not done").limit(1).count():
+        upper = known.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("top"),
+                             F.col("depth").alias("more"), F.col("done").alias("ended"))
+        moved = known.where("not done").join(upper, ["conv_id", "thread"]).select(
+            "conv_id", "turn", F.col("top").alias("thread"), F.col("depth") + F.col("more"), "ended")
+        new = work.save(known.where("done").union(moved), "threads")
+        work.drop(known)
+        known = new
+    return known.drop("done")
 
 
 def reply_ordered(messages: DataFrame) -> DataFrame:
-    """The messages in reply order without quotes: conv_id, position, turn, role, text, parent, depth.
+    """The messages without quotes, in reply order: conv_id, thread, turn, parent, depth, role, text.
 
     ``messages`` has (conv_id, turn, role, text), where turns are numbered in the order of sending.
-    ``position`` counts from 1 through the tree of replies, each message before the replies to it.
-    A message that quotes nothing known opens a thread: its parent is null and its depth 0.
+    The result is sorted by conv_id, thread and turn.  A thread is named by the turn that opened
+    it, and within it every message follows the one that it answers.  A message that quotes nothing
+    known opens a thread: its parent is null and its depth 0.
 
     A null text stays null, and a text of quotes alone becomes empty.  Rows without conv_id or turn
     are left out.  If rows repeat a turn, their lines count as those of one message, and the
     least row by role and text is returned.  Other columns are ignored.
     """
     work = WorkTables(messages.sparkSession)
-    known = messages.where("conv_id is not null and turn is not null").groupBy("conv_id", "turn").agg(
-        F.min(F.struct("role", "text")).alias("m")).select("conv_id", "turn", "m.role", "m.text")
-    parents = known.select("conv_id", "turn").join(parent_turns(quoted_lines(messages.where(
-        "conv_id is not null and turn is not null"))), ["conv_id", "turn"], "left")
-    parents = work.save(parents, "reply-parents")
-    paths = reply_paths(parents, work)
+    numbered = messages.where("conv_id is not null and turn is not null")
     own = F.filter(F.split("text", r"\r?\n"), lambda line: ~line.rlike(QUOTE))
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("path"))
-    return known.join(parents, ["conv_id", "turn"]).join(paths, ["conv_id", "turn"]).select(
-        "conv_id", place.alias("position"), "turn", "role", F.trim(F.array_join(own, "\n")).alias("text"),
-        "parent", (F.size("path") - 1).alias("depth"))
+    known = numbered.groupBy("conv_id", "turn").agg(F.min(F.struct("role", "text")).alias("m")).select(
+        "conv_id", "turn", "m.role", "m.text").withColumn("text", F.trim(F.array_join(own, "\n")))
+    parents = work.save(numbered.select("conv_id", "turn").distinct().join(
+        parent_turns(quoted_lines(numbered)), ["conv_id", "turn"], "left"), "reply-parents")
+    return threads(parents, work).join(parents, ["conv_id", "turn"]).join(known, ["conv_id", "turn"]).select(
+        "conv_id", "thread", "turn", "parent", "depth", "role", "text").orderBy("conv_id", "thread", "turn")
