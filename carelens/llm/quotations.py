@@ -85,7 +85,7 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     numbered = messages.where("conv_id is not null and turn is not null")
     own = F.filter(F.split("text", r"\r?\n"), lambda line: ~line.rlike(QUOTE))
     known = numbered.groupBy("conv_id", "turn").agg(F.min(F.struct("role", "text")).alias("m")).select(
-        "conv_id", "turn", "m.role", "m.text").withColumn("text", F.trim(F.array_join(own, "\n")))
+        "conv_id", "turn", "m.role", "m.text").withColumn("text", F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", ""))
     parents = work.save(numbered.select("conv_id", "turn").distinct().join(
         parent_turns(quoted_lines(numbered)), ["conv_id", "turn"], "left"), "reply-parents")
     return threads(parents, work).join(parents, ["conv_id", "turn"]).join(known, ["conv_id", "turn"]).select(

@@ -25,6 +25,8 @@ from carelens.llm.vectors import matrices, unit, usable
 from carelens.llm.work import WorkTables
 
 TABLES = 20
+#: Sign bits that sift out chance meetings, a multiple of 64, at most 16 * TABLES.
+SIGNS = 256
 #: Distinct vectors in one comparison block.
 BLOCK_VECTORS = 1000
 
@@ -45,7 +47,7 @@ def hadamard_rotations(matrix: np.ndarray, seed: int) -> np.ndarray:
 
 
 def polytope_buckets(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per row of unit vectors, 3 bucket numbers for each table, and 128 sign bits as two integers."""
+    """Per row of unit vectors, 3 bucket numbers for each table, and ``SIGNS`` sign bits as integers."""
     size = max(8, 1 << (matrix.shape[1] - 1).bit_length())
     padded = np.pad(matrix, ((0, 0), (0, size - matrix.shape[1])))
     every, buckets, bits = np.arange(len(matrix)), [], []
@@ -53,7 +55,7 @@ def polytope_buckets(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         best, second = [], []
         for part in (0, 1):
             turned = hadamard_rotations(padded, 2 * table + part)
-            if len(bits) * size < 128:
+            if len(bits) * size < SIGNS:
                 bits.append(turned > 0)
             large = np.abs(turned)
             for found in (best, second):
@@ -62,7 +64,7 @@ def polytope_buckets(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 large[every, top] = -1
         for a, b in ((best[0], best[1]), (second[0], best[1]), (best[0], second[1])):
             buckets.append((table * 2 * size + a) * 2 * size + b)
-    signs = np.packbits(np.concatenate(bits, axis=1)[:, :128], axis=1)
+    signs = np.packbits(np.concatenate(bits, axis=1)[:, :SIGNS], axis=1)
     return np.stack(buckets, axis=1), np.ascontiguousarray(signs).view(np.int64)
 
 
@@ -115,8 +117,8 @@ def similar_vector_groups(vectors: DataFrame, threshold: float = 0.9) -> DataFra
     posts = classes.mapInArrow(_posts, "id bigint, buckets array<bigint>, sketch array<bigint>").select(
         "id", "sketch", F.explode("buckets").alias("bucket"))
     share = math.acos(threshold) / math.pi
-    limit = math.ceil(128 * share + 6 * math.sqrt(128 * share * (1 - share)))
-    differing = sum(F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("hub.sketch")[k])) for k in (0, 1))
+    limit = math.ceil(SIGNS * share + 6 * math.sqrt(SIGNS * share * (1 - share)))
+    differing = sum(F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("hub.sketch")[k])) for k in range(SIGNS // 64))
     clusters = components(hub_edges(posts, work, differing <= limit), work)
 
     members = clusters.select("id", F.col("component").alias("cluster"), F.lit(1).alias("weight"))
