@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Rows that a sample holds at most, over all labels.
+LARGEST_SAMPLE = 20_000
+
+
 def remainder(column: str, divisor: int) -> Column:
     """CRC-32 of a value's text modulo ``divisor``, to split rows into fixed folds (null: 0)."""
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % divisor, F.lit(0))
@@ -19,6 +23,8 @@ def labelled_sample(rows: DataFrame, text_of: DataFrame, per_label: int) -> list
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = rows.where("doc_id is not null and label is not null").distinct().withColumn(
         "place", F.row_number().over(order)).where(F.col("place") <= per_label)
-    texts = text_of.where("text is not null").select("doc_id", "text").join(chosen, "doc_id").orderBy("label", "place")
-    # A doc_id can stand for several rows; the limit bounds what the driver receives.
-    return [(r["text"], r["label"]) for r in texts.limit(1000 * per_label).select("text", "label").collect()]
+    # The limits hold with any number of labels, and with a doc_id that stands for many rows.
+    # The chosen ids are few enough to send to every task, so no text is shuffled.
+    texts = text_of.where("text is not null").select("doc_id", "text").join(
+        F.broadcast(chosen.limit(LARGEST_SAMPLE)), "doc_id").orderBy("label", "place").limit(LARGEST_SAMPLE)
+    return [(r["text"], r["label"]) for r in texts.select("text", "label").collect()]
