@@ -63,6 +63,23 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, start: int | Col
     )
 
 
+def max_before(df: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:
+    """Add ``name`` = the largest ``value`` among the earlier rows of the same ``keys`` in ``order``.
+
+    NULL on a key's first row.  Spread over partitions like :func:`lag_within`: only
+    the first key of a partition can have rows in earlier ones, so what is
+    carried over is one row per partition at most.
+    """
+    ranged = _ranged(df, [*keys, order])
+    earlier = Window.partitionBy("_part", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("_part", *keys).agg(F.max(value).alias("_max"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.withColumn("_carried", F.max("_max").over(before)).where("_carried is not null").drop("_max")
+    return ranged.withColumn(name, F.max(value).over(earlier)).join(
+        F.broadcast(carried), ["_part", *keys], "left").withColumn(
+        name, F.greatest(name, "_carried")).drop("_part", "_pos", "_carried")
+
+
 def lag_within(df: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:
     """Add ``name`` = ``value`` of the previous row of the same ``keys`` in ``order``.
 

@@ -99,7 +99,7 @@ def gender_claim_ratio(spark: SparkSession, source) -> DataFrame:
         .join(t.person.select(F.col("personID").alias("patientID"), "gender"), "patientID")
     )
     g = rows.groupBy("gender").agg(
-        F.count_distinct("treatmentID").alias("treatment_count"),
+        F.count("treatmentID").alias("treatment_count"),  # unique, as each row has one claim and one person
         F.count_distinct("claimID").alias("claim_count"),
     )
     return g.withColumn("ratio", ratio(F.col("treatment_count"), F.col("claim_count")))
@@ -122,7 +122,7 @@ def gender_claim_ratio_corrected(spark: SparkSession, source) -> DataFrame:
         .join(t.claim.select("claimID", F.col("claimID").alias("found")), "claimID", "left")
     )
     g = rows.groupBy("gender").agg(
-        F.count_distinct("treatmentID").alias("treatment_count"),
+        F.count("treatmentID").alias("treatment_count"),  # unique, as each row has one claim and one person
         F.count_distinct("found").alias("claim_count"),
     )
     return g.withColumn("ratio", ratio(F.col("treatment_count"), F.col("claim_count")))

@@ -53,7 +53,7 @@ def plan_extremes_by_company(spark: SparkSession, source) -> DataFrame:
     The plain form labels them most and least claimed although counts play no part.
     """
     t = as_tables(spark, source)
-    plans = t.insurance_plan.join(t.claim.select("UIN"), "UIN", "left_semi")
+    plans = t.insurance_plan.join(t.claim.select("UIN").distinct(), "UIN", "left_semi")
     return plans.groupBy("companyName").agg(
         F.max("planName").alias("most_claimed_plan"), F.min("planName").alias("least_claimed_plan")
     )
@@ -103,9 +103,10 @@ def most_and_least_claimed_plans(spark: SparkSession, source, k: int = 3) -> Dat
 
 
 MOST_AND_LEAST_CLAIMED_PLANS_SQL = f"""
-with c as (select UIN, planName, companyName, count(*) as total_claim from {S.CLAIM_ROWS} cr group by UIN, planName, companyName),
-r as (select *, dense_rank() over (order by total_claim desc) as t, dense_rank() over (order by total_claim) as b from c)
+with plans as (select any_value(planName) as planName, any_value(companyName) as companyName, count(*) as total_claim
+  from {S.CLAIM_ROWS} cr group by UIN),
+levels as (select list(distinct total_claim order by total_claim) as l from plans)
 select planName, companyName, total_claim,
-  case when t <= 3 then 'most_claimed_plan' when b <= 3 then 'least_claimed_plan' end as category
-from r where t <= 3 or b <= 3
+  if(total_claim >= l[greatest(len(l) - 2, 1)], 'most_claimed_plan', 'least_claimed_plan') as category
+from plans, levels where total_claim >= l[greatest(len(l) - 2, 1)] or total_claim <= l[least(3, len(l))]
 """

@@ -26,7 +26,7 @@ def medicine_catalog(spark: SparkSession, source, pharmacy: str = "Zour Rx") ->
     wanted = (code_is(F.col("taxCriteria"), "I") & F.col("productType").isin(1, 2, 3)) | (
         code_is(F.col("taxCriteria"), "II") & F.col("productType").isin(4, 5, 6)
     )
-    held = t.stock.join(_shops_named(t, pharmacy), "pharmacyID").select("medicineID")
+    held = t.stock.join(_shops_named(t, pharmacy), "pharmacyID").select("medicineID").distinct()
     return m.where(wanted).join(held, "medicineID", "left_semi").withColumn(
         "productType", product_type_word(F.col("productType"))
     )
@@ -61,7 +61,7 @@ def stock_discount_mismatch(spark: SparkSession, source, pharmacy: str = "Zour R
     hit = ((F.col("Tag") == "LOW QUANTITY") & (F.col("discount_tag") == "HIGH")) | (
         (F.col("Tag") == "HIGH QUANTITY") & (F.col("discount_tag") == "NONE")
     )
-    held = t.stock.join(_shops_named(t, pharmacy), "pharmacyID").select("medicineID")
+    held = t.stock.join(_shops_named(t, pharmacy), "pharmacyID").select("medicineID").distinct()
     return tagged.where(hit).join(held, "medicineID", "left_semi").distinct()
 
 
@@ -128,7 +128,7 @@ def relative_price_tags(spark: SparkSession, source, pharmacy: str = "Zour Rx",
     """Hospital-exclusive medicines the pharmacy stocks, priced under ``low`` or over
     ``high`` times the mean price; one row per matching stock row."""
     t = as_tables(spark, source)
-    held = t.stock.join(_shops_named(t, pharmacy), "pharmacyID").select("medicineID")
+    held = t.stock.join(_shops_named(t, pharmacy), "pharmacyID").select("medicineID").distinct()
     return _relative_tags(t, low, high).join(held, "medicineID")
 
 

@@ -106,34 +106,20 @@ group by rollup (state, diseaseName) having count(*) > 0
 def state_disease_rollup_corrected(spark: SparkSession, source, year: int = 2022) -> DataFrame:
     """Most and least treated diseases per state and overall in a year, ties kept, with totals.
 
-    Per-state counts are computed once; the overall counts and both totals are
-    aggregated from them, so the fact is scanned and shuffled one time.
+    Treatments are counted per state and disease first, and one set of groupings over
+    these counts gives all levels, so the fact is scanned and shuffled one time.
     """
     t = as_tables(spark, source)
-    per_state = geo_cases(t, year_range(F.col("date"), year)).groupBy("state", "diseaseName").agg(
-        F.count(F.lit(1)).alias("treatment_count")
-    )
-    overall = per_state.groupBy("diseaseName").agg(F.sum("treatment_count").alias("treatment_count")).select(
-        F.lit(None).cast("string").alias("state"), "diseaseName", "treatment_count"
-    )
-
-    def extremes(df: DataFrame, scope: str, by: list[str]) -> DataFrame:
-        w = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(1))
-        ranked = df.withColumn("_hi", F.max("treatment_count").over(w)).withColumn(
-            "_lo", F.min("treatment_count").over(w)
-        )
-        most = ranked.where(F.col("treatment_count") == F.col("_hi")).withColumn("category", F.lit("most"))
-        least = ranked.where(F.col("treatment_count") == F.col("_lo")).withColumn("category", F.lit("least"))
-        totals = df.groupBy("state").agg(F.sum("treatment_count").alias("treatment_count")).select(
-            "state", F.lit(None).cast("string").alias("diseaseName"), F.lit("total").alias("category"),
-            "treatment_count",
-        )
-        cols = ["state", "diseaseName", "category", "treatment_count"]
-        return most.select(*cols).unionByName(least.select(*cols)).unionByName(totals).withColumn(
-            "scope", F.lit(scope)
-        ).select("scope", *cols)
-
-    return extremes(per_state, "state", ["state"]).unionByName(extremes(overall, "all", []))
+    s, d = F.col("state"), F.col("diseaseName")
+    counts = geo_cases(t, year_range(F.col("date"), year)).groupBy(s, d).agg(F.count(F.lit(1)).alias("n"))
+    levels = counts.groupingSets([[s, d], [d], [s], []], s, d).agg(
+        F.when(F.grouping("state") == 1, "all").otherwise("state").alias("scope"),
+        (F.grouping("diseaseName") == 1).alias("is_total"), F.sum("n").alias("treatment_count"))
+    peers = Window.partitionBy("scope", "state", "is_total")
+    n = F.col("treatment_count")
+    extremes = F.array_compact(F.array(F.when(n == F.max(n).over(peers), "most"), F.when(n == F.min(n).over(peers), "least")))
+    found = levels.withColumn("categories", F.when(F.col("is_total"), F.array(F.lit("total"))).otherwise(extremes))
+    return found.select("scope", "state", "diseaseName", F.explode("categories").alias("category"), "treatment_count")
 
 
 STATE_DISEASE_ROLLUP_CORRECTED_SQL = f"""

@@ -1,22 +1,29 @@
 """Append-only log tables on any Hadoop-compatible file system, and the shared work folder.
 
-A log lives in one folder.  Every append is a *run* with a number that only
-grows, written to ``<log>/run=<n>/attempt=<uuid>/``; Spark's commit protocol
-marks a finished attempt with ``_SUCCESS``.  Readers take, per run, the
-first committed attempt, so an attempt that died half-way, or a repeated
-attempt of the same run (a replayed micro-batch), is never read twice.
-Nothing is ever deleted or rewritten, so earlier entries stay as they were.
+A log lives in one folder.  An append first writes its rows, and then a small
+version file that makes them part of the log.  Version numbers are claimed by
+an atomic rename, as in Spark's own streaming checkpoints, so of two appends at
+the same time one wins, and the other is built again on the winner's result.
+Nothing that belongs to a log is ever rewritten or deleted.
+
+A version also holds the log's largest key, the last batch of every stream
+that writes to the log, and optionally a state table.  A writer that continues
+the log reads these instead of the log itself.
 """
 
 from __future__ import annotations
 
-import os
+import json
 import tempfile
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
+from pyspark.errors.exceptions.base import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
+from py4j.protocol import Py4JJavaError
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -50,120 +57,154 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file; raises FileNotFoundError where no data file lies."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        if fs.getFileStatus(p).isFile():
+            return True
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            if files.next().getPath().getName()[0] not in "._":
+                return False
+    raise FileNotFoundError(f"no data files in {path}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that this library created in the same run (never an input)."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
+class Versions:
+    """The numbered versions of a table: JSON files that name the folders belonging to each."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def new_folder(self, kind: str) -> str:
+        return f"{self.path}/{kind}/attempt={uuid.uuid4().hex}"
+
+    def latest(self) -> tuple[int, dict]:
+        """The largest version number and its content; (0, {}) for a new table."""
+        fs, folder = _fs(self.spark, f"{self.path}/versions")
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        newest = max((n for n in names if n.endswith(".json") and n[0] not in "._"), default=None)
+        if newest is None:
+            return 0, {}
+        stream = fs.open(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, newest))
+        try:
+            return int(newest[:-5]), json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def commit(self, number: int, content: dict) -> bool:
+        """Make ``content`` version ``number``; False if another writer has taken that number."""
+        jvm = self.spark.sparkContext._jvm
+        fs, draft = _fs(self.spark, f"{self.path}/drafts/{uuid.uuid4().hex}")
+        target = jvm.org.apache.hadoop.fs.Path(f"{self.path}/versions/{number:012d}.json")
+        out = fs.create(draft, False)
+        out.write(bytearray(json.dumps(content).encode()))
+        out.close()
+        fs.mkdirs(target.getParent())
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        no_overwrite = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            files.rename(fs.makeQualified(draft), fs.makeQualified(target), no_overwrite)
+        except (Py4JJavaError, PySparkException):
+            if not fs.exists(target):
+                raise
+            fs.delete(draft, False)
+            return False
+        return True
+
+
+@dataclass
+class LogState:
+    """What a writer continues from: the log's largest key and its state table (None: no state yet)."""
+
+    last: int
+    state: DataFrame | None
+
+
 class LogTable:
-    """An append-only Parquet log with a fixed schema."""
+    """An append-only Parquet log with a fixed schema, whose integral column ``key`` only grows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str):
+        self.spark, self.key = spark, key
+        self.versions = Versions(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._own_states: list[str] = []
 
     def create_if_missing(self) -> "LogTable":
-        """Create the log (an empty run 0) unless it already exists."""
-        if not self.committed_runs():
-            empty = self.spark.createDataFrame([], self.schema)
-            empty.coalesce(1).write.parquet(self._attempt_path(0))
+        """Create the log, empty, unless it already exists."""
+        if not self.versions.latest()[0]:
+            self.append(lambda before: (self.spark.createDataFrame([], self.schema), None))
         return self
 
-    def _attempt_path(self, run: int) -> str:
-        return f"{self.path}/run={run}/attempt={uuid.uuid4().hex}"
-
-    def committed_runs(self) -> dict[int, str]:
-        """Run number -> folder of its first committed attempt."""
-        fs, root = _fs(self.spark, self.path)
-        if not fs.exists(root):
-            return {}
-        runs: dict[int, str] = {}
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if not (st.isDirectory() and name.startswith("run=")):
-                continue
-            done = sorted(
-                a.getPath().getName() for a in fs.listStatus(st.getPath())
-                if a.isDirectory() and fs.exists(a.getPath().suffix("/_SUCCESS"))
-            )
-            if done:
-                runs[int(name[4:])] = f"{self.path}/{name}/{done[0]}"
-        return runs
-
-    def read(self, before_run: int | None = None) -> DataFrame:
-        """All committed entries (of runs before ``before_run``), with their ``run``."""
-        runs = {r: p for r, p in self.committed_runs().items() if before_run is None or r < before_run}
-        full = StructType(self.schema.fields + [StructField("run", LongType())])
-        if not runs:
-            return self.spark.createDataFrame([], full)
-        df = self.spark.read.schema(self.schema).parquet(*runs.values())
-        run_of = F.regexp_extract(F.input_file_name(), r"/run=(\d+)/", 1).cast("bigint")
-        return df.withColumn("run", run_of)
-
-    def next_run(self) -> int:
-        runs = self.committed_runs()
-        return (max(runs) + 1) if runs else 1
-
-    def append(self, df: DataFrame, run: int | None = None, key: str | None = None,
-               after: int = 0) -> int:
-        """Write ``df`` as run ``run`` (default: the next one) unless that run is committed.
-
-        Returns the run number.  Writing the same run twice is a no-op, so a
-        replayed micro-batch appends nothing.  With ``key``, the rows are
-        checked first: no null in a declared column, and keys unique and
-        greater than ``after`` (the log's largest key so far).
+    def read(self) -> DataFrame:
+        """All entries of the log."""
+        if not self.versions.latest()[0]:
+            return self.spark.createDataFrame([], self.schema)
+        committed = self.spark.read.schema("rows string").json(f"{self.versions.path}/versions").select(
+            F.regexp_extract("rows", "attempt=(.*)", 1).alias("attempt"))
+        stored = StructType([*self.schema.fields, StructField("attempt", StringType())])
+        rows = self.spark.read.schema(stored).parquet(f"{self.versions.path}/rows")
+        return rows.join(committed, "attempt", "left_semi").select(*self.schema.fieldNames())
+
+    def append(self, build: Callable[[LogState], tuple[DataFrame, DataFrame | None]],
+               batch: tuple[str, int] | None = None) -> DataFrame:
+        """Append what ``build`` makes of the log's present state, and return the new rows.
+
+        ``build`` returns the new rows and, for a log with a state table, the new state.  It
+        runs again if another writer was faster.  ``batch`` names a stream and its
+        micro-batch; one that is already in the log appends nothing.  Rows are checked
+        before they count: no nulls, and unique keys that follow the log's largest one.
         """
-        run = self.next_run() if run is None else run
-        if run in self.committed_runs():
-            return run
-        rows = df.select(*[f.name for f in self.schema.fields])
-        if key is not None:
-            check_log_rows(rows, key, after)
-        rows.write.parquet(self._attempt_path(run))
-        return run
+        while True:
+            number, content = self.versions.latest()
+            streams = content.get("streams", {})
+            if batch and streams.get(batch[0], -1) >= batch[1]:
+                return self.spark.createDataFrame([], self.schema)
+            last, state = content.get("last", 0), content.get("state")
+            rows, new_state = build(LogState(last, self.spark.read.parquet(state) if state else None))
+            written = self.versions.new_folder("rows")
+            rows.select(*self.schema.fieldNames()).write.parquet(written)
+            appended = self.spark.read.schema(self.schema).parquet(written)
+            content = {"rows": written, "last": check_log_rows(appended, self.key, last), "state": state,
+                       "streams": streams | ({batch[0]: batch[1]} if batch else {})}
+            if new_state is not None:
+                content["state"] = self.versions.new_folder("state")
+                new_state.write.parquet(content["state"])
+            if self.versions.commit(number + 1, content):
+                if new_state is not None:
+                    self._replace_state(content["state"])
+                return appended
+            remove_own(self.spark, written)
+
+    def _replace_state(self, newest: str) -> None:
+        """Remove this writer's own older states; the last two stay for readers that have just begun."""
+        self._own_states.append(newest)
+        while len(self._own_states) > 2:
+            remove_own(self.spark, self._own_states.pop(0))
 
 
 class LogRowsRejected(ValueError):
     """New log rows break the log's key or not-null rule."""
 
 
-def check_log_rows(rows: DataFrame, key: str, after: int) -> None:
-    """One aggregate over the new rows: nulls, duplicate keys and keys not after ``after``."""
-    nulls = [F.count_if(F.col(c).isNull()) for c in rows.columns]
-    stats = rows.agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("keys"), F.min(key).alias("low"),
-        reduce_sum(nulls).alias("nulls"),
-    ).first()
-    if stats["n"] == 0:
-        return
-    if stats["nulls"]:
-        raise LogRowsRejected(f"{stats['nulls']} null values in new log rows")
-    if stats["keys"] != stats["n"]:
+def check_log_rows(rows: DataFrame, key: str, after: int) -> int:
+    """Check new rows in one aggregate, and return the log's new largest key."""
+    nulls = sum((F.count_if(F.col(c).isNull()) for c in rows.columns), F.lit(0))
+    found = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("keys"), F.min(key).alias("low"),
+                     F.max(key).alias("high"), nulls.alias("nulls")).first()
+    if found["n"] == 0:
+        return after
+    if found["nulls"]:
+        raise LogRowsRejected(f"{found['nulls']} null values in new log rows")
+    if found["keys"] != found["n"]:
         raise LogRowsRejected(f"duplicate {key} in new log rows")
-    if stats["low"] <= after:
-        raise LogRowsRejected(f"{key} {stats['low']} does not follow the log's largest {key} {after}")
-
-
-def reduce_sum(cols):
-    total = cols[0]
-    for c in cols[1:]:
-        total = total + c
-    return total
-
-
-def max_of(df: DataFrame, col: str) -> int:
-    """The largest value of an integral column, 0 when empty: one scalar to the driver."""
-    v = df.agg(F.max(col)).first()[0]
-    return int(v) if v is not None else 0
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that this library created in the same run (never an input)."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def local_path(path: str) -> str:
-    """Absolute form of a local path (other schemes are returned unchanged)."""
-    return path if "://" in path else os.path.abspath(path)
+    if found["low"] <= after:
+        raise LogRowsRejected(f"{key} {found['low']} does not follow the log's largest {key} {after}")
+    return int(found["high"])

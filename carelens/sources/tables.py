@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carelens.sources.schema import TABLE_DDL, TABLE_NAMES, schema_of
 
@@ -31,12 +32,25 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise SchemaMismatch(f"table {name} lacks declared columns {missing}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw table from ``folder`` with its declared schema."""
-    return conform(spark.read.parquet(os.path.join(folder, f"{name}.parquet")), name)
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    if name == "stock" and "updated_seq" in present:  # a stock table that updates were merged into
+        columns.append(F.col("updated_seq").cast("bigint").alias("updated_seq"))
+    return df.select(*columns)
+
+
+def cannot_be_cast(df: DataFrame, name: str) -> dict[str, Column]:
+    """Per column of ``df`` not stored with its declared type: true for a value that cannot be cast to it."""
+    conform(df, name)
+    found = {}
+    for field in schema_of(name).fields:
+        stored = df.schema[field.name].dataType
+        parts = [(field.name, field.dataType, stored)]
+        if isinstance(field.dataType, StructType) and isinstance(stored, StructType):
+            parts = [(f"{field.name}.{f.name}", f.dataType, stored[f.name].dataType) for f in field.dataType.fields]
+        for column, declared, present in parts:
+            if declared != present:
+                found[column] = F.col(column).isNotNull() & F.col(column).try_cast(declared).isNull()
+    return found
 
 
 class HealthTables:
@@ -50,23 +64,29 @@ class HealthTables:
                  frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
-        self._frames: dict[str, DataFrame] = {}
-        for name, df in (frames or {}).items():
-            self._frames[name] = conform(df, name)
+        self._raw: dict[str, DataFrame] = dict(frames or {})
+        self._frames: dict[str, DataFrame] = {name: conform(df, name) for name, df in self._raw.items()}
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "HealthTables":
         """A bundle over in-memory frames; tables not given are empty."""
         return cls(spark, None, frames)
 
-    def table(self, name: str) -> DataFrame:
+    def raw(self, name: str) -> DataFrame:
+        """The table as it is stored."""
         if name not in TABLE_DDL:
             raise KeyError(name)
-        if name not in self._frames:
+        if name not in self._raw:
             if self.folder is None:
-                self._frames[name] = self.spark.createDataFrame([], schema_of(name))
+                self._raw[name] = self.spark.createDataFrame([], schema_of(name))
             else:
-                self._frames[name] = read_table(self.spark, self.folder, name)
+                self._raw[name] = self.spark.read.parquet(os.path.join(self.folder, f"{name}.parquet"))
+        return self._raw[name]
+
+    def table(self, name: str) -> DataFrame:
+        """The table with its declared columns and types."""
+        if name not in self._frames:
+            self._frames[name] = conform(self.raw(name), name)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:

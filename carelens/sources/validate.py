@@ -1,65 +1,66 @@
 """Data-quality report over the raw tables: key and reference violations.
 
-Every table is read with its declared schema (a missing column or a value
-that cannot be cast fails the read).  The report has one row per (table,
-column, check), zero counts included:
+Every table is read with its declared schema: a missing column fails the report,
+and so does a value of any declared column that cannot be cast.  The report has
+one row per (table, column, check), zero counts included:
 
 * ``null_key``: rows with a null key part;
 * ``duplicate_key``: rows whose non-null key occurs on more than one row;
 * ``orphan_reference``: rows whose non-null reference matches no key.
 
-Each check is one aggregate.  References are first counted per distinct
-value (partial aggregation before the shuffle), and only those distinct
-values are anti-joined to the referenced keys, so a value that a third of
-all rows share costs one row in the join.
+Each table is scanned once.  Its keys and references become rows of (referenced
+table, value, column), which are counted before they are shuffled, so a value
+that a third of all rows share costs one row per task.  Keys and the references
+to them then lie side by side, and no join is needed.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelens.sources.schema import REFERENCES, TABLE_KEYS, TABLE_NAMES
-from carelens.sources.tables import as_tables
+from carelens.sources.schema import REFERENCES, TABLE_KEYS, TABLE_NAMES, schema_of
+from carelens.sources.tables import as_tables, cannot_be_cast
 
-REPORT_DDL = "table_name string, column_name string, check_name string, violations bigint"
+CHECKED = ["table_name", "column_name", "check_name"]
 
 
-def _row(table: str, column: str, check: str, count_col) -> DataFrame:
-    return count_col.select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-        F.lit(check).alias("check_name"), F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violations"),
-    )
-
-
-def _key_checks(df: DataFrame, table: str, keys: tuple[str, ...]) -> list[DataFrame]:
-    column = ",".join(keys)
-    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    nulls = df.agg(F.count_if(any_null).alias("v"))
-    groups = df.where(~any_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    dups = groups.agg(F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("v"))
-    return [_row(table, column, "null_key", nulls), _row(table, column, "duplicate_key", dups)]
+def _value(table: str, columns: tuple[str, ...]) -> Column:
+    """A key or reference as text, null if any part is."""
+    return F.concat(*[F.concat(F.lit("," if i else ""), F.col(c).cast(schema_of(table)[c].dataType).cast("string"))
+                      for i, c in enumerate(columns)])
 
 
-def _orphan_check(t, table: str, column: str, target: str, key: str) -> DataFrame:
-    values = t.table(table).where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    known = t.table(target).select(F.col(key).alias(column)).where(F.col(column).isNotNull()).distinct()
-    orphans = values.join(known, column, "left_anti").agg(F.sum("n").alias("v"))
-    return _row(table, column, "orphan_reference", orphans)
+def _uses(t, table: str) -> DataFrame:
+    """The key and the references of every row of ``table``."""
+    raw, uses = t.raw(table), []
+    if table in TABLE_KEYS:
+        uses.append((table, TABLE_KEYS[table], True))
+    uses += [(target, (column,), False) for name, column, target, _ in REFERENCES if name == table]
+    found = F.array(*[F.struct(F.lit(target).alias("target"), _value(table, columns).alias("value"),
+                               F.lit(",".join(columns)).alias("column_name"), F.lit(is_key).alias("is_key"))
+                      for target, columns, is_key in uses])
+    for column, broken in cannot_be_cast(raw, table).items():
+        found = F.when(broken, F.raise_error(F.lit(f"{table}.{column} holds a value that cannot be cast"))).otherwise(found)
+    return raw.select(F.lit(table).alias("table_name"), F.explode(found).alias("use")).select("table_name", "use.*")
 
 
 def validate_health_tables(spark: SparkSession, source, output_path: str | None = None) -> DataFrame:
     """The violation report; with ``output_path`` it is also written there as a Parquet table."""
     t = as_tables(spark, source)
-    parts: list[DataFrame] = []
-    for name in TABLE_NAMES:
-        if name in TABLE_KEYS:
-            parts += _key_checks(t.table(name), name, TABLE_KEYS[name])
-    for table, column, target, key in REFERENCES:
-        parts.append(_orphan_check(t, table, column, target, key))
-    report = reduce(DataFrame.unionByName, parts)
+    uses = reduce(DataFrame.union, [_uses(t, name) for name in TABLE_NAMES]).where("is_key or value is not null")
+    counts = uses.groupBy("target", "value", "table_name", "column_name", "is_key").agg(F.count(F.lit(1)).alias("n"))
+    known = F.max("is_key").over(Window.partitionBy("target", "value"))
+    check = F.when(F.col("is_key") & F.col("value").isNull(), "null_key").when(
+        F.col("is_key") & (F.col("n") > 1), "duplicate_key").when(~known, "orphan_reference")
+    found = counts.withColumn("check_name", check).where("check_name is not null").groupBy(*CHECKED).agg(
+        F.sum("n").alias("violations"))
+    checks = [(name, ",".join(keys), check) for name, keys in TABLE_KEYS.items() for check in ("null_key", "duplicate_key")]
+    checks += [(name, column, "orphan_reference") for name, column, _, _ in REFERENCES]
+    every = spark.createDataFrame(checks, ", ".join(f"{c} string" for c in CHECKED))
+    report = every.join(found, CHECKED, "left").fillna(0, ["violations"])
     if output_path is None:
         return report
     report.coalesce(1).write.parquet(output_path)

@@ -1,58 +1,54 @@
 """Structured Streaming forms of the two change logs, exactly once across restarts.
 
-Both read a folder of Parquet files as a stream (new files are new rows) and
-append each micro-batch to a :class:`~carelens.sources.logs.LogTable` as run
-``batch_id + 1``.  A micro-batch that Spark replays after a failure finds its
-run already committed and appends nothing, and the streaming checkpoint
-records which files were consumed, so a stopped query resumes where it left
-off without duplicates or gaps.
+Both read a table as a stream (new files are new rows) and append each
+micro-batch to a :class:`~carelens.sources.logs.LogTable`.  The log remembers the
+last micro-batch of every stream, so one that Spark replays after a failure
+appends nothing, and the streaming checkpoint records which files were consumed.
+A stopped query therefore resumes where it left off without duplicates or gaps,
+and a stream can continue a log that a batch job has filled.
 
 * :func:`stream_places_added`: each micro-batch is checked against the names
-  logged by earlier runs and then goes through the same rounds as the batch
-  form, numbering after the log's largest placeID.
-* :func:`stream_stock_change_log`: the feed is joined to the static stock
-  table, then ``applyInPandasWithState`` keeps, per stock row, the last seq
-  and quantity applied.  A redelivered seq (not greater than the row's last
-  one) is dropped there.  Ids are handed out per micro-batch in seq order,
-  after the log's largest id.
+  logged so far and then goes through the same rounds as the batch form.
+* :func:`stream_stock_change_log`: each micro-batch goes through the batch
+  form's steps, which continue from the last seq and quantity of every stock
+  row in the log's state table.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from carelens.operators.sequence import number_rows
-from carelens.sources.logs import LogTable, max_of, remove_own, scratch_path
-from carelens.sources.schema import KEEP_LOG_STORED_DDL, PLACES_ADDED_DDL, schema_of
+from carelens.sources.logs import is_file, scratch_path
+from carelens.sources.schema import schema_of
 from carelens.sources.tables import as_tables
-from carelens.streaming.places import PLACE_COLUMNS, build_place_entries
-from carelens.streaming.stock import KEYS, LOG_COLUMNS
+from carelens.streaming import places, stock
 
 
 def read_feed(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of the raw table ``table``.
+    """A file stream of the raw table ``table``, which lies in one Parquet file or in a folder of them.
 
-    ``path`` is a folder of Parquet files, or a single Parquet file (read as
-    a one-file feed).
+    A path without any data file is an error.
     """
     reader = spark.readStream.schema(schema_of(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
+    if is_file(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, name: str):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
+def _start(stream: DataFrame, append: Callable[[DataFrame, tuple[str, int]], object], checkpoint: str,
+           available_now: bool, name: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # The query's id is kept in its checkpoint: the same after a restart, another one for a new checkpoint.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        append(batch, (query, batch_id))
+
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
@@ -60,89 +56,20 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, nam
 def start_places_stream(spark: SparkSession, feed: str, log_path: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the PlacesAdded stream over the address feed at ``feed``; returns the query."""
-    log = LogTable(spark, log_path, PLACES_ADDED_DDL).create_if_missing()
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        run = batch_id + 1
-        if run in log.committed_runs():
-            return
-        before = log.read(before_run=run)
-        last = max_of(before, "placeID")
-        result = build_place_entries(batch, before, last + 1)
-        log.append(result.entries, run, key="placeID", after=last)
-
-    stream = read_feed(spark, feed, "address", max_files_per_trigger)
-    return _start(stream, handle, checkpoint, available_now, f"places-{os.path.basename(log_path)}")
-
-
-_STATE_SCHEMA = "last_seq bigint, last_quantity int"
-_CHANGE_SCHEMA = "seq bigint, pharmacyID bigint, medicineID bigint, new_quantity int, quantity int"
-
-
-def _apply_updates(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per stock row and micro-batch: drop seen seqs, emit signed changes, keep the last one.
-
-    The rows of one stock row within one micro-batch are ordered here, so a
-    micro-batch should be sized (``maxFilesPerTrigger``) to fit a task.
-    """
-    parts = list(chunks)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    seq = rows["seq"].to_numpy(dtype="int64")
-    qty = rows["quantity"].to_numpy(dtype="int64")
-    order = np.argsort(seq, kind="stable")
-    seq, qty = seq[order], qty[order]
-    keep = np.ones(len(seq), dtype=bool)
-    keep[1:] = seq[1:] != seq[:-1]
-    if state.exists:
-        last_seq, last_qty = state.get
-        keep &= seq > last_seq
-    else:
-        last_qty = int(rows["stock_quantity"].iloc[0])
-    seq, qty = seq[keep], qty[keep]
-    if len(seq) == 0:
-        return
-    prev = np.empty_like(qty)
-    prev[0] = last_qty
-    prev[1:] = qty[:-1]
-    state.update((int(seq[-1]), int(qty[-1])))
-    n = len(seq)
-    yield pd.DataFrame({
-        "seq": seq,
-        "pharmacyID": np.full(n, key[0], dtype="int64"), "medicineID": np.full(n, key[1], dtype="int64"),
-        "new_quantity": qty.astype("int32"), "quantity": (qty - prev).astype("int32"),
-    })
+    log = places.places_log(spark, log_path).create_if_missing()
+    return _start(read_feed(spark, feed, "address", max_files_per_trigger),
+                  lambda rows, batch: places.log_places(log, rows, batch=batch),
+                  checkpoint, available_now, f"places-{os.path.basename(log_path)}")
 
 
 def start_stock_log_stream(spark: SparkSession, source, feed: str, log_path: str, checkpoint: str,
                            max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the Keep_Log stream over the stock_update feed at ``feed``; returns the query."""
-    t = as_tables(spark, source)
-    log = LogTable(spark, log_path, KEEP_LOG_STORED_DDL).create_if_missing()
-    stock = t.stock.select(*KEYS, F.col("quantity").alias("stock_quantity"))
-    updates = read_feed(spark, feed, "stock_update", max_files_per_trigger).where(F.col("quantity").isNotNull())
-    changes = updates.join(stock, KEYS).groupBy(*KEYS).applyInPandasWithState(
-        _apply_updates, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        run = batch_id + 1
-        if run in log.committed_runs():
-            return
-        last = max_of(log.read(before_run=run), "id")
-        # The batch runs the stateful step, which must run exactly once per
-        # micro-batch; numbering reads its rows twice, so they are staged in
-        # the shared work folder by one write and read back from there.
-        stage = scratch_path(spark, f"keep-log-batch-{batch_id}")
-        batch.write.parquet(stage)
-        entries = number_rows(spark.read.parquet(stage), ["seq"], "id", last + 1)
-        log.append(entries, run, key="id", after=last)
-        remove_own(spark, stage)
-
-    return _start(changes, handle, checkpoint, available_now, f"keep-log-{os.path.basename(log_path)}")
-
-
-def _table_file(source, name: str) -> str:
-    return os.path.join(str(source), f"{name}.parquet")
+    now = as_tables(spark, source).stock
+    log = stock.keep_log(spark, log_path).create_if_missing()
+    return _start(read_feed(spark, feed, "stock_update", max_files_per_trigger),
+                  lambda rows, batch: stock.log_stock_changes(log, rows, now, batch=batch),
+                  checkpoint, available_now, f"keep-log-{os.path.basename(log_path)}")
 
 
 def stream_places_added(spark: SparkSession, source, log_path: str | None = None,
@@ -154,9 +81,8 @@ def stream_places_added(spark: SparkSession, source, log_path: str | None = None
     """
     log_path = log_path or scratch_path(spark, "places-log")
     checkpoint = checkpoint or scratch_path(spark, "places-checkpoint")
-    q = start_places_stream(spark, feed or _table_file(source, "address"), log_path, checkpoint)
-    q.awaitTermination()
-    return LogTable(spark, log_path, PLACES_ADDED_DDL).read().select(*PLACE_COLUMNS).orderBy("placeID")
+    start_places_stream(spark, feed or f"{source}/address.parquet", log_path, checkpoint).awaitTermination()
+    return places.places_log(spark, log_path).read().select(*places.PLACE_COLUMNS).orderBy("placeID")
 
 
 def stream_stock_change_log(spark: SparkSession, source, log_path: str | None = None,
@@ -164,6 +90,6 @@ def stream_stock_change_log(spark: SparkSession, source, log_path: str | None =
     """Run the Keep_Log stream until the feed is drained and return the log."""
     log_path = log_path or scratch_path(spark, "keep-log")
     checkpoint = checkpoint or scratch_path(spark, "keep-log-checkpoint")
-    q = start_stock_log_stream(spark, source, feed or _table_file(source, "stock_update"), log_path, checkpoint)
-    q.awaitTermination()
-    return LogTable(spark, log_path, KEEP_LOG_STORED_DDL).read().select(*LOG_COLUMNS).orderBy("id")
+    start_stock_log_stream(spark, source, feed or f"{source}/stock_update.parquet", log_path,
+                           checkpoint).awaitTermination()
+    return stock.keep_log(spark, log_path).read().select(*stock.LOG_COLUMNS).orderBy("id")

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators.sequence import number_rows
-from carelens.sources.logs import LogTable, max_of, work_dir
+from carelens.sources.logs import LogTable, work_dir
 from carelens.sources.schema import PLACES_ADDED_DDL
 from carelens.sources.tables import as_tables
 
@@ -147,17 +147,29 @@ def build_place_entries(inserts: DataFrame, logged: DataFrame, start: int,
     return PlaceLogResult(entries, rejected)
 
 
+def places_log(spark: SparkSession, path: str) -> LogTable:
+    """The PlacesAdded log table at ``path``."""
+    return LogTable(spark, path, PLACES_ADDED_DDL, "placeID")
+
+
+def log_places(log: LogTable, inserts: DataFrame, first_sighting: bool = False,
+               batch: tuple[str, int] | None = None) -> DataFrame:
+    """Append the entries that ``inserts`` add to ``log``, and return them.
+
+    The log is read for the names in it, of which it holds each about once: it
+    grows with the number of places, not with the feed.
+    """
+    return log.append(lambda before: (
+        build_place_entries(inserts, log.read(), before.last + 1, first_sighting).entries, None), batch)
+
+
 def _run(spark: SparkSession, source, log_path: str | None, first_sighting: bool) -> PlaceLogResult:
     t = as_tables(spark, source)
     if log_path is None:
         empty = spark.createDataFrame([], PLACES_ADDED_DDL)
         return build_place_entries(t.address, empty, 1, first_sighting)
-    log = LogTable(spark, log_path, PLACES_ADDED_DDL).create_if_missing()
-    before = log.read()
-    last = max_of(before, "placeID")
-    result = build_place_entries(t.address, before, last + 1, first_sighting)
-    run = log.append(result.entries, key="placeID", after=last)
-    return PlaceLogResult(log.read().where(F.col("run") == run).select(*PLACE_COLUMNS), result.rejected)
+    log = places_log(spark, log_path).create_if_missing()
+    return PlaceLogResult(log_places(log, t.address, first_sighting), _split_rejects(t.address)[1])
 
 
 def places_added(spark: SparkSession, source, log_path: str | None = None) -> DataFrame:

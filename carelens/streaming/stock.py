@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators.sequence import lag_within, number_rows
-from carelens.sources.logs import LogTable, max_of
+from carelens.sources.logs import LogState, LogTable, Versions, remove_own
 from carelens.sources.schema import KEEP_LOG_STORED_DDL
 from carelens.sources.tables import as_tables
 
@@ -60,19 +60,17 @@ def split_updates(updates: DataFrame, stock: DataFrame) -> tuple[DataFrame, Data
     return accepted, set_aside
 
 
-def build_change_log(accepted: DataFrame, previous: DataFrame | None, start: int) -> DataFrame:
+def build_change_log(accepted: DataFrame, state: DataFrame | None, start: int) -> DataFrame:
     """Keep_Log rows (stored form) for accepted updates, numbered from ``start``.
 
-    ``previous`` holds rows already logged (stored form); their seqs are
-    skipped and the last quantity they set per stock row replaces the stock
-    quantity as the starting point.
+    ``state`` holds the last seq and quantity logged per stock row.  Updates up to
+    that seq are skipped, and that quantity replaces the stock quantity as the
+    starting point.
     """
-    if previous is not None:
-        accepted = accepted.join(previous.select("seq"), "seq", "left_anti")
-        last = previous.groupBy(*KEYS).agg(F.max_by("new_quantity", "seq").alias("_logged"))
-        accepted = accepted.join(last, KEYS, "left").withColumn(
-            "stock_quantity", F.coalesce(F.col("_logged"), F.col("stock_quantity"))
-        ).drop("_logged")
+    if state is not None:
+        logged = state.select(*KEYS, F.col("seq").alias("_seq"), F.col("quantity").alias("_logged"))
+        accepted = accepted.join(logged, KEYS, "left").where("_seq is null or seq > _seq").withColumn(
+            "stock_quantity", F.coalesce("_logged", "stock_quantity")).drop("_seq", "_logged")
     with_prev = lag_within(accepted, KEYS, "seq", "quantity", "_prev")
     changes = with_prev.select(
         "seq", *KEYS, F.col("quantity").alias("new_quantity"),
@@ -83,10 +81,34 @@ def build_change_log(accepted: DataFrame, previous: DataFrame | None, start: int
     )
 
 
+def keep_log(spark: SparkSession, path: str) -> LogTable:
+    """The Keep_Log table at ``path``."""
+    return LogTable(spark, path, KEEP_LOG_STORED_DDL, "id")
+
+
+def log_stock_changes(log: LogTable, updates: DataFrame, stock: DataFrame,
+                      batch: tuple[str, int] | None = None) -> DataFrame:
+    """Append the changes that ``updates`` make to ``log``, and return them.
+
+    Feeds come in seq order, but for repeated deliveries: an update of a stock row
+    counts only if its seq follows the last one logged for that row.  The log's
+    state table keeps that seq and its quantity, one row per stock row updated.
+    """
+    def build(before: LogState) -> tuple[DataFrame, DataFrame]:
+        # The changes are numbered from a checkpointed copy, so both uses see the same rows.
+        changes = build_change_log(split_updates(updates, stock)[0], before.state, before.last + 1)
+        state = changes.select(*KEYS, "seq", F.col("new_quantity").alias("quantity"))
+        if before.state is not None:
+            state = before.state.union(state)
+        return changes, state.groupBy(*KEYS).agg(F.max(F.struct("seq", "quantity")).alias("last")).select(*KEYS, "last.*")
+
+    return log.append(build, batch)
+
+
 def append_stock_changes(spark: SparkSession, source, log_path: str | None = None) -> StockLogResult:
     """Log the stock_update feed of ``source``; append to ``log_path`` when given.
 
-    With a log, the table is created if missing, seqs already logged are
+    With a log, the table is created if missing, updates already logged are
     skipped, each stock row continues from the quantity last logged for it,
     and ids continue after the log's largest id.
     """
@@ -94,12 +116,8 @@ def append_stock_changes(spark: SparkSession, source, log_path: str | None = Non
     accepted, set_aside = split_updates(t.stock_update, t.stock)
     if log_path is None:
         return StockLogResult(build_change_log(accepted, None, 1), set_aside)
-    log = LogTable(spark, log_path, KEEP_LOG_STORED_DDL).create_if_missing()
-    before = log.read()
-    last = max_of(before, "id")
-    entries = build_change_log(accepted, before, last + 1)
-    run = log.append(entries, key="id", after=last)
-    return StockLogResult(log.read().where(F.col("run") == run).drop("run"), set_aside)
+    log = keep_log(spark, log_path).create_if_missing()
+    return StockLogResult(log_stock_changes(log, t.stock_update, t.stock), set_aside)
 
 
 def stock_change_log(spark: SparkSession, source, log_path: str | None = None) -> DataFrame:
@@ -143,18 +161,36 @@ def merge_stock_updates(stock: DataFrame, updates: DataFrame) -> StockMergeResul
     return StockMergeResult(out, ignored)
 
 
-def apply_stock_updates(spark: SparkSession, source, output_path: str | None = None) -> DataFrame:
-    """The current stock table after merging the stock_update feed.
+def current_stock(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The latest version of the stock table kept at ``table_path``; None before its first merge."""
+    content = Versions(spark, table_path).latest()[1]
+    return spark.read.parquet(content["stock"]) if content else None
+
+
+def update_stock(spark: SparkSession, source, table_path: str) -> StockMergeResult:
+    """Merge the stock_update feed of ``source`` into the stock table kept at ``table_path``.
 
-    With ``output_path`` the merged table is also written there (a new
-    table; the input tables are never modified) and read back.
+    The table starts as the stock of ``source``.  Every merge becomes its new version, of
+    which readers see all or nothing.  Merging a feed again, or an older one later,
+    changes nothing.
     """
+    t, versions = as_tables(spark, source), Versions(spark, table_path)
+    while True:
+        number, content = versions.latest()
+        result = merge_stock_updates(spark.read.parquet(content["stock"]) if content else t.stock, t.stock_update)
+        written = versions.new_folder("stock")
+        result.stock.write.parquet(written)
+        if versions.commit(number + 1, {"stock": written}):
+            return StockMergeResult(spark.read.parquet(written), result.ignored)
+        remove_own(spark, written)  # another merge was faster: this one is built again on its result
+
+
+def apply_stock_updates(spark: SparkSession, source, table_path: str | None = None) -> DataFrame:
+    """The current stock after merging the stock_update feed; with ``table_path``, the table kept there is updated."""
+    if table_path is not None:
+        return update_stock(spark, source, table_path).stock
     t = as_tables(spark, source)
-    result = merge_stock_updates(t.stock, t.stock_update)
-    if output_path is None:
-        return result.stock
-    result.stock.write.parquet(output_path)
-    return spark.read.parquet(output_path)
+    return merge_stock_updates(t.stock, t.stock_update).stock
 
 
 STOCK_CHANGE_LOG_SQL = """

@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from carelens.sources.logs import LogRowsRejected, LogTable
 from carelens.sources.tables import HealthTables
 from carelens.streaming import feeds, places, stock
 from tests.helpers import assert_same, duck
@@ -78,7 +79,7 @@ def test_places_log_appends_in_runs(spark, first_sighting):
         places.append_places(spark, HealthTables.from_frames(spark, address=part), log_path, first_sighting)
     # A rerun over the whole table adds nothing new.
     again = places.append_places(spark, folder, log_path, first_sighting).entries.count()
-    whole = places.LogTable(spark, log_path, places.PLACES_ADDED_DDL).read().orderBy("placeID")
+    whole = places.places_log(spark, log_path).read().orderBy("placeID")
     got = [tuple(r) for r in whole.select(*places.PLACE_COLUMNS).collect()]
     assert again == 0
     assert got == replay_places(_address_rows(spark, folder), first_sighting)
@@ -122,7 +123,7 @@ def test_stock_change_log_appends_in_runs(spark):
     for part in (t.stock_update.where(F.col("seq") <= cut), t.stock_update.where(F.col("seq") > cut)):
         stock.append_stock_changes(spark, HealthTables.from_frames(spark, stock=t.stock, stock_update=part), log_path)
     again = stock.append_stock_changes(spark, folder, log_path).entries.count()
-    whole = stock.LogTable(spark, log_path, stock.KEEP_LOG_STORED_DDL).read().select(*stock.LOG_COLUMNS)
+    whole = stock.keep_log(spark, log_path).read().select(*stock.LOG_COLUMNS)
     assert again == 0
     assert_same(whole, duck(folder), stock.STOCK_CHANGE_LOG_SQL)
 
@@ -173,7 +174,7 @@ def test_places_stream_matches_batch_across_restart(spark):
         spark, "address",
         lambda feed, log, ck: feeds.start_places_stream(spark, feed, log, ck, max_files_per_trigger=1),
     )
-    got = feeds.LogTable(spark, log_path, feeds.PLACES_ADDED_DDL).read().orderBy("placeID")
+    got = places.places_log(spark, log_path).read().orderBy("placeID")
     assert [tuple(r) for r in got.select(*places.PLACE_COLUMNS).collect()] == replay_places(
         _address_rows(spark, folder), False)
 
@@ -184,7 +185,7 @@ def test_stock_stream_matches_batch_across_restart(spark):
         spark, "stock_update",
         lambda feed, log, ck: feeds.start_stock_log_stream(spark, folder, feed, log, ck, max_files_per_trigger=1),
     )
-    got = feeds.LogTable(spark, log_path, feeds.KEEP_LOG_STORED_DDL).read().select(*stock.LOG_COLUMNS)
+    got = stock.keep_log(spark, log_path).read().select(*stock.LOG_COLUMNS)
     assert_same(got.orderBy("id"), duck(folder), stock.STOCK_CHANGE_LOG_SQL, ordered=True)
 
 
@@ -195,17 +196,79 @@ def test_stream_queries_drain_the_table(spark):
     assert_same(feeds.stream_stock_change_log(spark, folder), duck(folder), stock.STOCK_CHANGE_LOG_SQL, ordered=True)
 
 
-def test_log_rejects_bad_rows(spark):
-    from carelens.sources.logs import LogRowsRejected, LogTable
+def _log(spark):
+    return LogTable(spark, os.path.join(_scratch(), "log"), "id bigint, medicineID bigint, quantity int", "id")
 
-    log = LogTable(spark, os.path.join(_scratch(), "log"), "id bigint, medicineID bigint, quantity int")
-    log.create_if_missing()
-    dup = spark.createDataFrame([(1, 2, 3), (1, 2, 4)], log.schema)
-    with pytest.raises(LogRowsRejected):
-        log.append(dup, key="id", after=0)
-    with pytest.raises(LogRowsRejected):
-        log.append(spark.createDataFrame([(1, None, 3)], log.schema), key="id", after=0)
+
+def _rows(spark, *rows):
+    return lambda before: (spark.createDataFrame(rows, "id bigint, medicineID bigint, quantity int"), None)
+
+
+def test_log_rejects_bad_rows(spark):
+    log = _log(spark).create_if_missing()
+    for bad in ([(1, 2, 3), (1, 2, 4)], [(1, None, 3)]):
+        with pytest.raises(LogRowsRejected):
+            log.append(_rows(spark, *bad))
+    log.append(_rows(spark, (6, 1, 3)))
     with pytest.raises(LogRowsRejected):
-        log.append(spark.createDataFrame([(5, 1, 3)], log.schema), key="id", after=5)
-    assert log.append(spark.createDataFrame([(6, 1, 3)], log.schema), key="id", after=5) == 1
-    assert log.read().count() == 1
+        log.append(_rows(spark, (5, 1, 3)))
+    assert [tuple(r) for r in log.read().collect()] == [(6, 1, 3)]
+
+
+def test_appends_at_the_same_time_both_count(spark):
+    log = _log(spark).create_if_missing()
+
+    def slower(before):
+        if before.last == 0:  # another writer appends while these rows are built
+            LogTable(spark, log.versions.path, log.schema, "id").append(_rows(spark, (1, 7, 7)))
+        return _rows(spark, (before.last + 1, 8, 8))(before)
+
+    log.append(slower)
+    assert sorted(map(tuple, log.read().collect())) == [(1, 7, 7), (2, 8, 8)]
+
+
+def test_replayed_micro_batch_appends_nothing(spark):
+    log = _log(spark)
+    for _ in range(2):
+        log.append(_rows(spark, (1, 1, 1)), batch=("stream", 0))
+    log.append(_rows(spark, (2, 1, 1)), batch=("another stream", 0))
+    assert log.read().count() == 2
+
+
+def test_streams_read_tables_stored_as_folders(spark):
+    source, folder = _folder("odd"), _scratch()
+    for table in ("address", "stock_update", "stock"):
+        spark.read.parquet(os.path.join(source, f"{table}.parquet")).repartition(3).write.parquet(
+            os.path.join(folder, f"{table}.parquet"))
+    got = [tuple(r) for r in feeds.stream_places_added(spark, folder).collect()]
+    assert got and got == replay_places(_address_rows(spark, source), False)
+    assert_same(feeds.stream_stock_change_log(spark, folder), duck(source), stock.STOCK_CHANGE_LOG_SQL, ordered=True)
+    with pytest.raises(FileNotFoundError):
+        feeds.read_feed(spark, _scratch(), "address")
+
+
+def test_stream_continues_a_log_that_a_batch_job_filled(spark):
+    t, base = HealthTables(spark, _folder("odd")), _scratch()
+    cut = t.stock_update.approxQuantile("seq", [0.5], 0.0)[0]
+    log_path = os.path.join(base, "log")
+    first = HealthTables.from_frames(spark, stock=t.stock, stock_update=t.stock_update.where(F.col("seq") <= cut))
+    stock.append_stock_changes(spark, first, log_path)
+    got = feeds.stream_stock_change_log(spark, _folder("odd"), log_path, os.path.join(base, "checkpoint"))
+    assert_same(got, duck(_folder("odd")), stock.STOCK_CHANGE_LOG_SQL, ordered=True)
+
+
+def test_stock_table_keeps_the_newest_quantity(spark):
+    held = spark.createDataFrame([(1, 7, 700, 0), (1, 8, 5, 0)], "pharmacyID bigint, medicineID bigint, quantity int, discount int")
+
+    def feed(*rows):
+        updates = spark.createDataFrame(rows, "seq bigint, pharmacyID bigint, medicineID bigint, quantity int")
+        return HealthTables.from_frames(spark, stock=held, stock_update=updates.withColumn(
+            "ts", F.lit("2022-01-01 00:00:00").cast("timestamp_ntz")))
+
+    table = os.path.join(_scratch(), "stock")
+    # The same feed again, and then an older one, change nothing.
+    for rows in ([(10, 1, 7, 50), (11, 9, 9, 1)], [(10, 1, 7, 50), (11, 9, 9, 1)], [(5, 1, 7, 999)]):
+        result = stock.update_stock(spark, feed(*rows), table)
+        assert sorted(map(tuple, result.stock.collect())) == [(1, 7, 50, 0, 10), (1, 8, 5, 0, None)]
+        assert result.ignored.count() == len(rows) - 1
+    assert stock.current_stock(spark, table).count() == 2

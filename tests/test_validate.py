@@ -25,6 +25,14 @@ def test_missing_or_uncastable_column_fails(spark):
         t.disease.collect()
 
 
+def test_uncastable_value_outside_the_keys_fails_the_report(spark):
+    claim = spark.createDataFrame([(1, "U", "12.50"), (2, "U", "abc")], "claimID bigint, UIN string, balance string")
+    good = validate_health_tables(spark, HealthTables.from_frames(spark, claim=claim.where("claimID = 1")))
+    assert good.where("violations > 0").count() == 1
+    with pytest.raises(Exception, match="claim.balance"):
+        validate_health_tables(spark, HealthTables.from_frames(spark, claim=claim)).collect()
+
+
 def test_report_is_written(spark, scratch_dir):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     out = validate_health_tables(spark, folder, os.path.join(scratch_dir, "report"))
