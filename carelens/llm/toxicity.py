@@ -26,8 +26,11 @@ from carelens.llm.samples import labelled_sample, remainder
 SAMPLE, WINDOW, LEVEL = 2400, 64, 6
 #: Bytes of an n-gram; matches shorter than that are not used by the compressor either.
 GRAM = 5
-#: Least log-likelihood ratio, and least ratio of shares, of an n-gram that marks toxic text.
-EVIDENCE, ODDS = 16.0, 20.0
+#: Least log-likelihood ratio of an n-gram that marks toxic text.
+EVIDENCE = 16.0
+#: Least ratio of its shares in toxic and ordinary texts.  A high one suits insults that ordinary text
+#: never has, a low one those built from common syllables; calibration chooses.
+ODDS = (20.0, 8.0, 4.0)
 TOXIC_BYTES, COMMON_WORDS = 6144, 600
 
 
@@ -62,8 +65,8 @@ def _log_likelihood(count: np.ndarray, total: int, rate: np.ndarray) -> np.ndarr
     return count * np.log(rate) + (total - count) * np.log(1 - rate)
 
 
-def marking_grams(toxic: list[bytes], ordinary: list[bytes]) -> np.ndarray:
-    """The n-grams that occur in significantly and many times more toxic than ordinary texts."""
+def marking_grams(toxic: list[bytes], ordinary: list[bytes], odds: float) -> np.ndarray:
+    """The n-grams that occur in significantly and ``odds`` times more toxic than ordinary texts."""
     (codes, a), (others, n) = (np.unique(np.concatenate([np.unique(grams(t)) for t in texts]), return_counts=True)
                                for texts in (toxic, ordinary))
     place = np.minimum(np.searchsorted(others, codes), len(others) - 1)
@@ -72,7 +75,7 @@ def marking_grams(toxic: list[bytes], ordinary: list[bytes]) -> np.ndarray:
     apart = _log_likelihood(a, one, a / one) + _log_likelihood(b, two, b / two)
     together = (a + b) / (one + two)
     ratio = 2 * (apart - _log_likelihood(a, one, together) - _log_likelihood(b, two, together))
-    return codes[(ratio >= EVIDENCE) & (a / one > ODDS * (b + 0.5) / (two + 1))]
+    return codes[(ratio >= EVIDENCE) & (a / one > odds * (b + 0.5) / (two + 1))]
 
 
 def toxic_passages(toxic: list[bytes], marks: np.ndarray) -> bytes:
@@ -97,8 +100,8 @@ class ToxicityModel:
     ordinary: bytes
     least_gain: int = 1
     threshold: float = 1.0
-    #: Bytes that a window of ordinary text saves on average: the allowance for long texts.
-    noise: float = 0.0
+    #: Bytes that a window may save on average before it counts: the allowance for long texts.
+    allowance: float = 0.0
 
     def gains(self) -> callable:
         """A function from a text to the bytes that the toxic dictionary saves in each window."""
@@ -115,8 +118,29 @@ class ToxicityModel:
         return saved / (saved + self.threshold)
 
     def saved(self, gains: list[int]) -> float:
-        """Bytes saved beyond twice what ordinary text of this length saves."""
-        return max(0.0, sum(g for g in gains if g >= self.least_gain) - 2 * self.noise * len(gains))
+        """Bytes saved beyond the allowance for a text of this length."""
+        return max(0.0, sum(g for g in gains if g >= self.least_gain) - self.allowance * len(gains))
+
+    def calibrate(self, toxic: list[list[int]], ordinary: list[list[int]]) -> float:
+        """Set the thresholds that best separate the gains of these texts; returns how well they do.
+
+        A class's share of the sample is not its share of the corpus, so errors on
+        ordinary text weigh more.
+        """
+        best, chosen = -1.0, (1, 1.0, 0.0)
+        sizes = [np.array([len(gains) for gains in texts]) for texts in (toxic, ordinary)]
+        for least in range(1, 9):
+            sums = [np.array([sum(g for g in gains if g >= least) for gains in texts]) for texts in (toxic, ordinary)]
+            noise = sums[1].sum() / max(1, sizes[1].sum())
+            for allowance in (2 * noise, 4 * noise, 8 * noise):
+                one, two = (np.sort(np.maximum(0, total - allowance * size)) for total, size in zip(sums, sizes))
+                limits = np.unique(one[one > 0])
+                missed, right = np.searchsorted(one, limits) / len(one), np.searchsorted(two, limits) / len(two)
+                quality = (1 - missed) - 5 * (1 - right)
+                if len(limits) and quality.max() > best:
+                    best, chosen = quality.max(), (least, limits[quality.argmax()] * 0.99, allowance)
+        self.least_gain, self.threshold, self.allowance = chosen
+        return float(best)
 
 
 def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel | None:
@@ -127,23 +151,14 @@ def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel | None:
     taught = [[lowered(t) for i, t in enumerate(texts) if i % 3] for texts in (toxic, ordinary)]
     words = Counter(word for text in taught[1] for word in text.split())
     common = b" ".join(word for word, _ in reversed(words.most_common(COMMON_WORDS))) + b" " * 8
-    model = ToxicityModel(toxic_passages(taught[0], marking_grams(*taught)) + common, common)
-    gains = model.gains()
-    held = [(gains(t), label) for texts, label in ((toxic[::3], 1), (ordinary[::3], 0)) for t in texts]
-    labels = np.array([label for _, label in held])
-    # A class's share of the sample is not its share of the corpus: ordinary errors weigh by their number.
-    best, chosen = -1.0, (1, 1.0, 0.0)
-    plain = [g for found, label in held if not label for g in found]
-    for model.least_gain in range(1, 9):
-        model.noise = sum(g for g in plain if g >= model.least_gain) / max(1, len(plain))
-        saved = np.array([model.saved(found) for found, _ in held])
-        for limit in np.unique(saved[saved > 0]).tolist():
-            hit, wrong = (saved[labels == 1] >= limit).mean(), (saved[labels == 0] >= limit).mean()
-            quality = hit - 5 * wrong
-            if quality > best:
-                best, chosen = quality, (model.least_gain, limit * 0.99, model.noise)
-    model.least_gain, model.threshold, model.noise = chosen
-    return model
+    best, chosen = -2.0, None
+    for odds in ODDS:
+        model = ToxicityModel(toxic_passages(taught[0], marking_grams(*taught, odds)) + common, common)
+        gains = model.gains()
+        quality = model.calibrate(*([gains(text) for text in texts[::3]] for texts in (toxic, ordinary)))
+        if quality > best:
+            best, chosen = quality, model
+    return chosen
 
 
 def toxicity_score(text: Column, model: ToxicityModel | None) -> Column:
