@@ -70,7 +70,7 @@ RETURN (SELECT CAST(nullif(count(*), 0) AS STRING) FROM {geo}
   WHERE collate(a.city, 'UNICODE_CI_AI') = city_name AND t.diseaseID = disease_id
   AND {_in_year('t.date', 'in_year')})""",
         f"""
-CREATE OR REPLACE TEMPORARY FUNCTION average_claim_balance(company_id BIGINT, in_year INT)
+CREATE OR REPLACE TEMPORARY FUNCTION average_claim_balance(company_id BIGINT, in_year INT DEFAULT 2022)
 RETURNS STRING
 RETURN (SELECT CAST(CAST(round(try_divide(sum(c.balance), CAST(count(c.balance) AS DECIMAL(20,0))), 2)
   AS DECIMAL(11,2)) AS STRING) FROM {claims}
@@ -78,9 +78,30 @@ RETURN (SELECT CAST(CAST(round(try_divide(sum(c.balance), CAST(count(c.balance)
         f"""
 CREATE OR REPLACE TEMPORARY FUNCTION company_plan_performance(company_id BIGINT)
 RETURNS TABLE (companyID BIGINT, companyName STRING, planName STRING, claim_count BIGINT)
-RETURN SELECT ip.companyID, ip.companyName, ip.planName, count(*) FROM {claims}
+RETURN SELECT ip.companyID, ip.companyName, ip.planName, count(*) AS n FROM {claims}
   JOIN {v}disease d ON d.diseaseID = t.diseaseID
-  WHERE ip.companyID = company_id GROUP BY ip.companyID, ip.companyName, ip.planName""",
+  WHERE ip.companyID = company_id GROUP BY ip.companyID, ip.companyName, ip.planName ORDER BY n DESC, planName""",
+        f"""
+CREATE OR REPLACE TEMPORARY FUNCTION company_plan_disease_leaders(company_id BIGINT)
+RETURNS TABLE (companyID BIGINT, companyName STRING, planName STRING, diseaseName STRING, claim_count BIGINT, rnk INT)
+RETURN SELECT companyID, companyName, planName, diseaseName, n, place FROM (
+  SELECT ip.companyID, ip.companyName, ip.planName, d.diseaseName, count(*) AS n,
+    dense_rank() OVER (PARTITION BY d.diseaseName ORDER BY count(*) DESC) AS place
+  FROM {claims} JOIN {v}disease d ON d.diseaseID = t.diseaseID
+  WHERE ip.companyID = company_id GROUP BY ip.companyID, ip.companyName, ip.planName, d.diseaseName)
+  WHERE place = 1""",
+        f"""
+CREATE OR REPLACE TEMPORARY FUNCTION insurer_market_recommendation(state_code STRING)
+RETURNS TABLE (state STRING, insurance_patient_ratio DECIMAL(18,4), Reccomendation STRING)
+RETURN SELECT state, ratio, CASE WHEN ratio * states < total THEN 'Recommended' ELSE 'Not Recommended' END FROM (
+  SELECT state, ratio, count(*) OVER () AS states, sum(ratio) OVER () AS total FROM (
+    SELECT h.state, CAST(coalesce(round(try_divide(CAST(h.n AS DECIMAL(20,0)), CAST(i.n AS DECIMAL(20,0))), 4), 0)
+      AS DECIMAL(18,4)) AS ratio
+    FROM (SELECT a.state, count(p.personID) AS n FROM {v}address a
+        LEFT JOIN {v}person p ON p.addressID = a.addressID AND {_PATIENT} GROUP BY a.state) h
+    LEFT JOIN (SELECT a.state, count(DISTINCT ip.companyID) AS n FROM {v}insurance_plan ip
+        JOIN {v}address a ON a.addressID = ip.companyAddressID GROUP BY a.state) i ON i.state = h.state))
+  WHERE lower(state) = lower(state_code)""",
         f"""
 CREATE OR REPLACE TEMPORARY FUNCTION disease_claim_status(disease_id BIGINT)
 RETURNS TABLE (claim_status STRING)
@@ -107,7 +128,8 @@ RETURN SELECT m.productName, ph.pharmacyName, ph.phone FROM {v}stock s
   JOIN {v}medicine m ON m.medicineID = s.medicineID JOIN {v}pharmacy ph ON ph.pharmacyID = s.pharmacyID
   WHERE s.quantity > 0 AND collate(m.productName, 'UNICODE_CI_AI') = product""",
         f"""
-CREATE OR REPLACE TEMPORARY FUNCTION top_pharmacies_for_disease(disease STRING, first_year INT, last_year INT, k INT)
+CREATE OR REPLACE TEMPORARY FUNCTION top_pharmacies_for_disease(disease STRING, first_year INT DEFAULT 2021,
+  last_year INT DEFAULT 2022, k INT DEFAULT 3)
 RETURNS TABLE (year INT, diseaseName STRING, pharmacyName STRING, count_of_pharma BIGINT)
 RETURN SELECT year, diseaseName, pharmacyName, n FROM (
   SELECT year, diseaseName, pharmacyName, n,
@@ -125,7 +147,8 @@ RETURN SELECT year, diseaseName, pharmacyName, n FROM (
 FUNCTION_NAMES = (
     "average_prescription_cost", "average_prescription_cost_corrected", "top_disease_in_state",
     "city_disease_count", "average_claim_balance", "company_plan_performance", "disease_claim_status",
-    "disease_gender_verdict", "pharmacies_stocking", "top_pharmacies_for_disease",
+    "disease_gender_verdict", "pharmacies_stocking", "top_pharmacies_for_disease", "company_plan_disease_leaders",
+    "insurer_market_recommendation",
 )
 
 

@@ -56,5 +56,13 @@ def test_table_functions(spark, folder):
             routines.disease_gender_verdict(spark, folder, disease_id=d))
     assert _rows(spark.sql("select * from pharmacies_stocking('ROSYARYARLINAN')")) == _rows(
         routines.pharmacies_stocking(spark, folder))
-    assert _rows(spark.sql("select * from top_pharmacies_for_disease('Asthma', 2021, 2022, 3)")) == _rows(
-        routines.top_pharmacies_for_disease(spark, folder))
+    for arguments in ("'Asthma', 2021, 2022, 3", "'Asthma'"):
+        assert _rows(spark.sql(f"select * from top_pharmacies_for_disease({arguments})")) == _rows(
+            routines.top_pharmacies_for_disease(spark, folder))
+    assert _rows(spark.sql("select * from company_plan_disease_leaders(3)")) == _rows(
+        routines.company_plan_disease_leaders(spark, folder, company_id=3))
+    for state in ("VT", "ca"):
+        assert _rows(spark.sql(f"select * from insurer_market_recommendation('{state}')")) == _rows(
+            routines.insurer_market_recommendation(spark, folder, state=state))
+    assert _rows(spark.sql("select average_claim_balance(5)")) == _rows(
+        routines.average_claim_balance(spark, folder, company_id=5))
