@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 #: Rows that a sample holds at most, over all labels.
 LARGEST_SAMPLE = 20_000
+#: Parts in which a label's rows are ranked first, so a label that most rows bear is not one task's work.
+PARTS = 64
 
 
 def remainder(column: str, divisor: int) -> Column:
@@ -20,9 +22,11 @@ def labelled_sample(rows: DataFrame, text_of: DataFrame, per_label: int) -> list
 
     ``rows`` has (doc_id, label) and ``text_of`` (doc_id, text).  Rows without text or label are left out.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = rows.where("doc_id is not null and label is not null").distinct().withColumn(
-        "place", F.row_number().over(order)).where(F.col("place") <= per_label)
+        "part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
+    for group in (["label", "part"], ["label"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
     # The limits hold with any number of labels, and with a doc_id that stands for many rows.
     # The chosen ids are few enough to send to every task, so no text is shuffled.
     texts = text_of.where("text is not null").select("doc_id", "text").join(
