@@ -9,11 +9,95 @@ blocks of bounded size (:func:`comparison_blocks`).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.work import WorkTables
 
+#: Rows of a bucket that are compared at once; a larger bucket is cut into parts of about this size.
+BUCKET_ROWS = 2048
+
+
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Let ``root`` name the smallest row of each group after the links (a, b)."""
+    while True:
+        a, b = root[a], root[b]
+        apart = a != b
+        if not apart.any():
+            return
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+def alike_in_runs(runs: np.ndarray, sketches: np.ndarray, limit: int) -> np.ndarray:
+    """Per row, the first row that it reaches by pairs of one run whose sketches differ in at most ``limit`` bits.
+
+    ``runs`` is sorted, and ``sketches`` has one row of 64-bit words for each of its rows.
+    """
+    last = np.searchsorted(runs, runs, "right") - 1
+    root, rows, step = np.arange(len(runs)), np.arange(len(runs)), 1
+    while len(rows := rows[rows + step <= last[rows]]):
+        open_ = rows[root[rows] != root[rows + step]]  # rows already in one group need no comparison
+        differing = np.bitwise_count(sketches[open_] ^ sketches[open_ + step]).sum(axis=1, dtype=np.int64)
+        near = open_[differing <= limit]
+        if len(near):
+            _join(root, near, near + step)
+        step += 1
+    return root
+
+
+def _bucket_links(limit: int):
+    def linked(table: pa.Table) -> pa.RecordBatch:
+        ids = table["id"].to_numpy()
+        words = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        root = alike_in_runs(table["cell"].to_numpy(), words, limit)
+        moved = np.flatnonzero(root != np.arange(len(ids)))
+        return pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch])
+            table = table if held is None else pa.concat_tables([held, table])
+            # The last cell may go on in the next batch.
+            cells = table["cell"].to_numpy()
+            whole = int(np.searchsorted(cells, cells[-1]))
+            if whole:
+                yield linked(table.slice(0, whole))
+            held = table.slice(whole)
+        if held is not None:
+            yield linked(held)
+    return run
+
+
+def bucket_edges(posts: DataFrame, work: WorkTables, limit: int) -> DataFrame:
+    """Edges (a, b) that connect all rows of a bucket whose sketches differ in at most ``limit`` bits.
+
+    ``posts`` has (bucket, id, sketch), where a sketch is a binary of whole 64-bit words.
+    Every two rows of a bucket are compared, unless they are connected already.  A bucket
+    of more than ``BUCKET_ROWS`` rows is cut by a hash of the id, and each pair of its
+    parts is one cell.  A row has at most one edge per cell.
+    """
+    crowded = posts.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BUCKET_ROWS)
+    crowded = work.save(crowded.select("bucket", F.ceil(F.col("n") / BUCKET_ROWS).cast("int").alias("parts")), "crowded")
+    parts = F.coalesce("parts", F.lit(1))
+    part = F.pmod(F.xxhash64("id"), parts).cast("int")
+    dealt = posts.join(F.broadcast(crowded), "bucket", "left").select(
+        "bucket", "id", "sketch", part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    cell = F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other"))
+    cells = dealt.select(cell.alias("cell"), "id", "sketch").repartition("cell").sortWithinPartitions("cell")
+    edges = work.save(cells.mapInArrow(_bucket_links(limit), "a bigint, b bigint").distinct(), "bucket-edges")
+    work.drop(crowded)
+    return edges
+
 
 def hub_edges(posts: DataFrame, work: WorkTables, alike: Column) -> DataFrame:
     """Edges (a, b) from each row to its bucket's hub, where the two rows look ``alike``.

@@ -2,11 +2,12 @@
 
 Cross-polytope hashing: a pseudo-random rotation (random signs and a fast
 Hadamard transform, three times) is followed by the index and sign of the
-largest coordinate.  A bucket joins two such hashes.  Each vector is also
-posted to the buckets of its second-best coordinates, so two close vectors on
-either side of a cell border still meet.  Sign bits of the rotated coordinates
-travel with the posts and sift out chance meetings.  Every two vectors of a
-candidate cluster are then compared in double precision.
+largest coordinate.  A bucket joins two or more such hashes, more in a larger
+table, so that chance meetings stay few.  Each vector is also posted to the
+buckets of its second-best coordinates, so two close vectors on either side of
+a cell border still meet.  Every two vectors of a bucket are compared by sign
+bits of their rotated coordinates, and every two vectors of a candidate cluster
+that these form in double precision.
 """
 
 from __future__ import annotations
@@ -19,13 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.llm.links import comparison_blocks, components, hub_edges
+from carelens.llm.links import bucket_edges, comparison_blocks, components
 from carelens.llm.near_duplicates import smallest_reachable
+from carelens.llm.shingles import mix
 from carelens.llm.vectors import matrices, unit, usable
 from carelens.llm.work import WorkTables
 
-TABLES = 20
-#: Sign bits that sift out chance meetings, a multiple of 64, at most 16 * TABLES.
+#: Probability that two vectors just at the threshold share no bucket.
+MISSED = 1e-7
+#: Vectors that meet in a bucket by chance, and the most hashes that a bucket joins to keep to it.
+CHANCE_MEETINGS, MOST_HASHES = 32, 4
+#: Sign bits that sift out chance meetings, a multiple of 64.
 SIGNS = 256
 #: Distinct vectors in one comparison block.
 BLOCK_VECTORS = 1000
@@ -46,37 +51,74 @@ def hadamard_rotations(matrix: np.ndarray, seed: int) -> np.ndarray:
     return matrix
 
 
-def polytope_buckets(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per row of unit vectors, 3 bucket numbers for each table, and ``SIGNS`` sign bits as integers."""
+def padded(matrix: np.ndarray) -> np.ndarray:
+    """The rows with zeros added up to a power of two, 8 at least."""
     size = max(8, 1 << (matrix.shape[1] - 1).bit_length())
-    padded = np.pad(matrix, ((0, 0), (0, size - matrix.shape[1])))
-    every, buckets, bits = np.arange(len(matrix)), [], []
-    for table in range(TABLES):
-        best, second = [], []
-        for part in (0, 1):
-            turned = hadamard_rotations(padded, 2 * table + part)
-            if len(bits) * size < SIGNS:
-                bits.append(turned > 0)
-            large = np.abs(turned)
-            for found in (best, second):
-                top = large.argmax(axis=1)
-                found.append(2 * top + (turned[every, top] > 0))
-                large[every, top] = -1
-        for a, b in ((best[0], best[1]), (second[0], best[1]), (best[0], second[1])):
-            buckets.append((table * 2 * size + a) * 2 * size + b)
-    signs = np.packbits(np.concatenate(bits, axis=1)[:, :SIGNS], axis=1)
-    return np.stack(buckets, axis=1), np.ascontiguousarray(signs).view(np.int64)
-
-
-def _posts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, matrix in matrices(batch.column("embedding")):
-            buckets, bits = polytope_buckets(unit(matrix))
-            buckets = (buckets << 20) + matrix.shape[1]  # vectors of different lengths never meet
-            yield pa.RecordBatch.from_arrays([
-                batch.column("id").take(pa.array(rows)), pa.array(buckets.tolist(), pa.list_(pa.int64())),
-                pa.array(bits.tolist(), pa.list_(pa.int64())),
-            ], names=["id", "buckets", "sketch"])
+    return np.pad(matrix, ((0, 0), (0, size - matrix.shape[1])))
+
+
+def table_buckets(matrix: np.ndarray, table: int, hashes: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Per row of ``padded`` unit vectors its ``hashes`` + 1 bucket numbers in one table, and the rotated rows."""
+    every, best, second, rotated = np.arange(len(matrix)), [], [], []
+    for part in range(hashes):
+        turned = hadamard_rotations(matrix, MOST_HASHES * table + part)
+        rotated.append(turned)
+        large = np.abs(turned)
+        for found in (best, second):
+            top = large.argmax(axis=1)
+            found.append((2 * top + (turned[every, top] > 0)).astype(np.uint64))
+            large[every, top] = -1
+    buckets = []
+    for changed in range(-1, hashes):
+        number = np.full(len(matrix), table, np.uint64)
+        for part in range(hashes):
+            number = mix(number * np.uint64(2 * matrix.shape[1]) + (second if part == changed else best)[part])
+        buckets.append(number)
+    return np.stack(buckets, axis=1), rotated
+
+
+def hash_plan(size: int, rows: int, threshold: float) -> tuple[int, int]:
+    """Hashes in a bucket and number of tables for ``rows`` vectors of length ``size``.
+
+    The share of tables in which two vectors at the threshold meet is measured on random pairs.
+    """
+    rng = np.random.default_rng(size)
+    one, other = unit(rng.normal(size=(300, size))), rng.normal(size=(300, size))
+    if size > 1:
+        other = unit(other - (one * other).sum(axis=1, keepdims=True) * one)
+        other = threshold * one + math.sqrt(1 - threshold ** 2) * other
+    else:
+        other = one
+    one, other = padded(one), padded(other)
+    wide, hashes = 2 * one.shape[1], 2
+    while hashes < MOST_HASHES and rows * (hashes + 1) > CHANCE_MEETINGS * wide ** hashes:
+        hashes += 1
+    met = []
+    for table in range(4):
+        a, b = (table_buckets(m, table, hashes)[0] for m in (one, other))
+        met.append((a[:, :, None] == b[:, None, :]).any(axis=(1, 2)).mean())
+    share = min(max(float(np.mean(met)), 1e-3), 1 - 1e-3)
+    return hashes, max(math.ceil(math.log(MISSED) / math.log(1 - share)), -(-SIGNS // (one.shape[1] * hashes)))
+
+
+def _posts(plans: dict[int, tuple[int, int]]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, matrix in matrices(batch.column("embedding")):
+                size, (hashes, tables) = matrix.shape[1], plans[matrix.shape[1]]
+                matrix, buckets, bits = padded(unit(matrix)), [], []
+                for table in range(tables):
+                    numbers, rotated = table_buckets(matrix, table, hashes)
+                    buckets.append(mix(numbers + np.uint64(size)))  # vectors of different lengths never meet
+                    if len(bits) * matrix.shape[1] < SIGNS:
+                        bits += [turned > 0 for turned in rotated]
+                signs = np.packbits(np.concatenate(bits, axis=1)[:, :SIGNS], axis=1)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("id").take(pa.array(rows)),
+                    pa.array(np.concatenate(buckets, axis=1).view(np.int64).tolist(), pa.list_(pa.int64())),
+                    pa.array([row.tobytes() for row in signs], pa.binary()),
+                ], names=["id", "buckets", "sketch"])
+    return run
 
 
 def _compare(threshold: float):
@@ -114,12 +156,13 @@ def similar_vector_groups(vectors: DataFrame, threshold: float = 0.9) -> DataFra
     same = F.transform(F.col("embedding").cast("array<double>"), lambda x: x + F.lit(0.0))
     classes = work.save(known.groupBy(same.alias("embedding")).agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
-    posts = classes.mapInArrow(_posts, "id bigint, buckets array<bigint>, sketch array<bigint>").select(
+    sizes = classes.groupBy(F.size("embedding")).count().collect()
+    plans = {size: hash_plan(size, rows, threshold) for size, rows in sizes}
+    posts = classes.mapInArrow(_posts(plans), "id bigint, buckets array<bigint>, sketch binary").select(
         "id", "sketch", F.explode("buckets").alias("bucket"))
     share = math.acos(threshold) / math.pi
     limit = math.ceil(SIGNS * share + 6 * math.sqrt(SIGNS * share * (1 - share)))
-    differing = sum(F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("hub.sketch")[k])) for k in range(SIGNS // 64))
-    clusters = components(hub_edges(posts, work, differing <= limit), work)
+    clusters = components(bucket_edges(posts, work, limit), work)
 
     members = clusters.select("id", F.col("component").alias("cluster"), F.lit(1).alias("weight"))
     blocks = comparison_blocks(members, BLOCK_VECTORS, work)

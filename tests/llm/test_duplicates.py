@@ -99,5 +99,19 @@ def test_vector_groups_equal_all_pairs(spark, monkeypatch, block):
             assert (row.n_links, row.component_id, row.kept) == (0, row.vec_id, True)
 
 
+@pytest.mark.parametrize("part", [2048, 20])
+def test_vector_pairs_in_crowded_buckets(spark, monkeypatch, part):
+    monkeypatch.setattr("carelens.llm.links.BUCKET_ROWS", part)
+    rng = np.random.default_rng(5)
+    matrix = rng.normal(size=(8000, 16))
+    matrix[4000:4300] = matrix[:300] + 0.4 * rng.normal(size=(300, 16))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in similar_vector_groups(frame).collect()}
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    linked = matrix @ matrix.T >= 0.9
+    expected = connected(range(8000), [(int(a), int(b)) for a, b in zip(*np.nonzero(linked)) if a < b])
+    assert got == {i: (n - 1, expected[i]) for i, n in enumerate(linked.sum(axis=1).tolist())}
+
+
 def test_no_vectors(spark):
     assert similar_vector_groups(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
