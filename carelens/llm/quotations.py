@@ -73,20 +73,21 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     """The messages without quotes, in reply order: conv_id, thread, turn, parent, depth, role, text.
 
     ``messages`` has (conv_id, turn, role, text), where turns are numbered in the order of sending.
-    The result is sorted by conv_id, thread and turn.  A thread is named by the turn that opened
+    The result is sorted by conv_id, thread, turn, role and text.  A thread is named by the turn that opened
     it, and within it every message follows the one that it answers.  A message that quotes nothing
     known opens a thread: its parent is null and its depth 0.
 
     A null text stays null, and a text of quotes alone becomes empty.  Rows without conv_id or turn
-    are left out.  If rows repeat a turn, their lines count as those of one message, and the
-    least row by role and text is returned.  Other columns are ignored.
+    are left out.  Different messages under one turn are all returned: their lines count together
+    when replies are linked, so they share parent, thread and depth.  Equal rows are returned once.
+    Other columns are ignored.
     """
     work = WorkTables(messages.sparkSession)
     numbered = messages.where("conv_id is not null and turn is not null")
     own = F.filter(F.split("text", r"\r?\n"), lambda line: ~line.rlike(QUOTE))
-    known = numbered.groupBy("conv_id", "turn").agg(F.min(F.struct("role", "text")).alias("m")).select(
-        "conv_id", "turn", "m.role", "m.text").withColumn("text", F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", ""))
+    known = numbered.select("conv_id", "turn", "role", "text").distinct().withColumn(
+        "text", F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", ""))
     parents = work.save(numbered.select("conv_id", "turn").distinct().join(
         parent_turns(quoted_lines(numbered)), ["conv_id", "turn"], "left"), "reply-parents")
     return threads(parents, work).join(parents, ["conv_id", "turn"]).join(known, ["conv_id", "turn"]).select(
-        "conv_id", "thread", "turn", "parent", "depth", "role", "text").orderBy("conv_id", "thread", "turn")
+        "conv_id", "thread", "turn", "parent", "depth", "role", "text").orderBy("conv_id", "thread", "turn", "role", "text")

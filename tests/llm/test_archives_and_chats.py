@@ -66,6 +66,16 @@ def test_replies_follow_what_they_quote(spark):
     assert reply_ordered(frame.where("false")).count() == 0
 
 
+def test_messages_that_share_a_turn_are_all_returned(spark):
+    # Made-up chat turns.
+    rows = [(1, 0, "system", "Be brief."), (1, 0, "user", "Where is the key?"), (1, 0, "user", None),
+            (1, 0, "user", "Where is the key?"), (1, 1, "bot", "> Where is the key?\nUnder the mat."), (1, 1, "bot", "No idea.")]
+    got = reply_ordered(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).collect()
+    assert [(r.thread, r.turn, r.parent, r.depth, r.role, r.text) for r in got] == [
+        (0, 0, None, 0, "system", "Be brief."), (0, 0, None, 0, "user", None), (0, 0, None, 0, "user", "Where is the key?"),
+        (0, 1, 0, 1, "bot", "No idea."), (0, 1, 0, 1, "bot", "Under the mat.")]
+
+
 def test_pipeline_from_documents_to_sequences(spark, scratch_dir):
     import corpus_pipeline
 
