@@ -6,8 +6,9 @@ they list it.  A query adds up the files of its own pivots, which ranks all
 vectors by the footrule distance of the two orders, and the best share of them
 is reranked by the true inner product.
 
-Vectors are dealt into shards, queries into blocks, and each task searches one
-shard for one block, so memory is bounded and every row is indexed.
+Equal vectors are indexed once, with the smallest ids that bear them, so copies
+neither fill the reranked share nor lose their ties.  Distinct vectors are dealt into shards, queries into blocks, and each task searches one
+shard for one block, so memory is bounded and every vector is indexed.
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ PIVOTS = 256
 PIVOT_SAMPLE = 2048
 #: Pivots in a vector's order.
 LISTED = 128
-#: Share of a shard that is reranked, and the least number of rows.
+#: Share of a shard's vectors that is reranked, and their least number; those level with the last one join them.
 RERANKED, LEAST_RERANKED = 0.15, 400
 SHARD_VECTORS, BLOCK_QUERIES = 16_384, 4096
+#: Parts in which the ids of equal vectors are ranked first, so a very common vector is not one task's work.
+PARTS = 64
 
 
 def on_sphere(matrix: np.ndarray, radius: float) -> np.ndarray:
@@ -67,28 +70,49 @@ def _search(pivots: dict[int, np.ndarray], radius: float, k: int):
             size = matrix.shape[1]
             if size not in wanted:
                 continue
-            ids = left["vec_id"].to_numpy()[rows]
+            copies = left["ids"].combine_chunks().take(pa.array(rows))
+            ends = np.cumsum(copies.value_lengths().to_numpy(zero_copy_only=False))
+            copies = np.split(copies.flatten().to_numpy(), ends[:-1])
+            first = np.array([c[0] for c in copies])
             files = np.ascontiguousarray(pivot_weights(on_sphere(matrix, radius), pivots[size]).T)
             asked, queries = right["vec_id"].to_numpy()[wanted[size][0]], wanted[size][1]
             scaled = queries / np.linalg.norm(queries, axis=1, keepdims=True) * radius
             weights = pivot_weights(on_sphere(scaled, radius), pivots[size])
-            count = min(len(ids), max(LEAST_RERANKED, k + 1, int(RERANKED * len(ids))))
+            count = min(len(rows), max(LEAST_RERANKED, k + 1, int(RERANKED * len(rows))))
             for query, vector, weight in zip(asked.tolist(), queries, weights):
                 own = np.flatnonzero(weight)
                 # A shared pivot brings the footrule distance down by twice the smaller weight.
                 shared = np.minimum(files[own], weight[own, None]).sum(axis=0, dtype=np.uint16)
-                best = np.argpartition(shared, len(ids) - count)[len(ids) - count:]
-                best = best[ids[best] != query]
+                best = np.flatnonzero(shared >= np.partition(shared, len(rows) - count)[len(rows) - count])
                 score = (matrix[best] * vector).sum(axis=1)
-                top = np.lexsort((ids[best], -score))[:k]
+                # One vector may have no id but the query's own, so k + 1 are needed.
+                top = np.lexsort((first[best], -score))[:k + 1]
+                ids = np.concatenate([copies[i] for i in best[top]])
+                score = np.repeat(score[top], [len(copies[i]) for i in best[top]])
+                ids, score = ids[ids != query], score[ids != query]
+                top = np.lexsort((ids, -score))[:k]
                 found["query_id"].append(np.full(len(top), query))
-                found["vec_id"].append(ids[best][top])
+                found["vec_id"].append(ids[top])
                 found["score"].append(score[top])
         return pa.table({c: np.concatenate(v) if v else np.empty(0) for c, v in found.items()}).cast(
             pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
     return run
 
 
+def distinct_vectors(rows: DataFrame, k: int) -> DataFrame:
+    """Each distinct vector of ``rows`` (vec_id, embedding) with its k + 1 smallest vec_ids, in order, as ``ids``.
+
+    A vec_id that repeats with the same vector stands there as often, up to ``k`` times.
+    """
+    ids = rows.groupBy("embedding", "vec_id").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "part", F.pmod(F.xxhash64("vec_id"), F.lit(PARTS)))
+    for group in (["embedding", "part"], ["embedding"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("vec_id"))
+        ids = ids.withColumn("place", place).where(F.col("place") <= k + 1)
+    repeated = F.array_repeat("vec_id", F.least("n", F.lit(k)).cast("int"))
+    return ids.groupBy("embedding").agg(F.sort_array(F.flatten(F.collect_list(repeated))).alias("ids"))
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """The ``k`` rows of largest inner product for each row where ``is_query`` holds.
 
@@ -104,11 +128,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     distinct ones per length.  Nothing else is fitted on a sample.  Recall on random
     directions, the hardest case, is about 0.99 at the default settings.
     """
-    vector = F.col("embedding").cast("array<double>")
+    # -0.0 + 0.0 is 0.0: equal vectors are equal as keys too.
+    vector = F.transform(F.col("embedding").cast("array<double>"), lambda x: x + F.lit(0.0))
     rows = vectors.where(F.col("vec_id").isNotNull() & usable("embedding")).select(
         "vec_id", vector.alias("embedding"), F.coalesce(is_query, F.lit(False)).alias("asked"))
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
-    total, asked, radius = rows.agg(F.count(F.lit(1)), F.count_if("asked"), F.max(length)).first()
+    asked, radius = rows.agg(F.count_if("asked"), F.max(length)).first()
+    total = rows.select("embedding").distinct().count()
     sizes = [r[0] for r in rows.select(F.size("embedding")).distinct().limit(1000).collect()]
     pivots = {}
     for size in sizes:
@@ -117,10 +143,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         pivots[size] = spread_out(on_sphere(np.array([r[0] for r in sample.collect()]), radius), PIVOTS)
 
     shards, blocks = max(1, -(-total // SHARD_VECTORS)), max(1, -(-asked // BLOCK_QUERIES))
-    shard, block = (F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
-                    for salt, n in ((0, shards), (1, blocks)))
+    shard, block = (F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+                    for column, n in (("embedding", shards), ("vec_id", blocks)))
     every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (shards, blocks)]
-    indexed = rows.select("vec_id", "embedding", shard.alias("shard"), every[1].alias("block"))
+    indexed = distinct_vectors(rows, k).select("ids", "embedding", shard.alias("shard"), every[1].alias("block"))
     queries = rows.where("asked").select("vec_id", "embedding", every[0].alias("shard"), block.alias("block"))
     found = indexed.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInArrow(
         _search(pivots, radius or 0.0, k), "query_id bigint, vec_id bigint, score double")

@@ -37,6 +37,19 @@ def test_fewer_rows_than_asked_for_and_none(spark):
     assert search(spark, [], 5) == []
 
 
+def test_copies_keep_their_ties_and_leave_room_for_others(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAST_RERANKED", 50)
+    rng = np.random.default_rng(2)
+    common = rng.normal(size=16)
+    common /= np.linalg.norm(common)
+    near = [common * 1.1 + 0.05 * rng.normal(size=16) for _ in range(8)]
+    vectors = [common] * 600 + near + list(rng.normal(size=(900, 16)) * 0.2)
+    rows = [(int(i), v.tolist(), 0) for i, v in zip(rng.permutation(len(vectors)), vectors)]
+    asked = {r[0] for r in rows[:608] if r[0] % 10 == 0}
+    got, expected = ([r[:3] for r in found if r[0] in asked] for found in (search(spark, rows, 12), exact(rows, 12)))
+    assert got == sorted(expected) and len(got) == 12 * len(asked)
+
+
 def test_recall_over_shards(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_VECTORS", 1500)
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 150)
