@@ -1,8 +1,8 @@
-"""Connectivity of similar rows: hub edges from hash buckets, connected components, comparison blocks.
+"""Connectivity of similar rows: edges from hash buckets, connected components, comparison blocks.
 
-Near-duplicate search needs every row's group, not every pair.  Rows that
-share a hash bucket are therefore joined to one hub row of that bucket, which
-gives at most one edge per row and bucket.  Components of these edges are the
+Near-duplicate search needs every row's group, not every pair.  All rows of a
+hash bucket are therefore compared by short sketches, but each gets only one
+edge, to the first row of its group in that bucket.  Components of these edges are the
 candidate clusters, and the exact comparison runs inside each cluster, in
 blocks of bounded size (:func:`comparison_blocks`).
 """
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.work import WorkTables
@@ -99,23 +99,6 @@ def bucket_edges(posts: DataFrame, work: WorkTables, limit: int) -> DataFrame:
     return edges
 
 
-def hub_edges(posts: DataFrame, work: WorkTables, alike: Column) -> DataFrame:
-    """Edges (a, b) from each row to its bucket's hub, where the two rows look ``alike``.
-
-    ``posts`` has one row per (bucket, id) with a struct ``sketch``; ``alike``
-    compares ``sketch`` with ``hub.sketch``.  A hash of (id, bucket) chooses the
-    hub, so a row meets another hub in every bucket it shares with its
-    neighbours, and one poor hub does not separate them.
-    """
-    candidate = F.struct(F.xxhash64("id", "bucket").alias("order"), "id", "sketch")
-    hubs = posts.groupBy("bucket").agg(F.min(candidate).alias("hub"), F.count(F.lit(1)).alias("n"))
-    hubs = work.save(hubs.where("n > 1").drop("n"), "hubs")
-    met = posts.join(hubs, "bucket").where(F.col("id") != F.col("hub.id")).where(alike)
-    edges = work.save(met.select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct(), "hub-edges")
-    work.drop(hubs)
-    return edges
-
-
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
 

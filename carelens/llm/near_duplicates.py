@@ -6,8 +6,8 @@ Steps:
    fast similarity sketch leave the task.
 2. Documents with equal sets form one class, named by its smallest id, and only
    that document goes on.
-3. Bands of the sketch put similar classes into common buckets, whose rows are
-   linked to a hub (:func:`carelens.llm.links.hub_edges`).
+3. Bands of the sketch put similar classes into common buckets, in which every two
+   are compared by one bit per bin (:func:`carelens.llm.links.bucket_edges`).
 4. Inside each cluster of these links, every two sets are compared in full.
 
 With bands of 6 bins and 40 bands, two documents of similarity 0.8 share no
@@ -16,6 +16,7 @@ bucket with a probability of 5 in a million.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.llm.links import comparison_blocks, components, hub_edges
+from carelens.llm.links import bucket_edges, comparison_blocks, components
 from carelens.llm.shingles import set_signature, shingle_sets, similarity_sketch
 from carelens.llm.work import WorkTables, slices, utf8_bytes
 
@@ -45,9 +46,9 @@ def _sketches(width: int):
                     part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([n[0] for n in names], pa.int64()), pa.array([n[1] for n in names], pa.int64()),
                     pa.array([None if r is None else r.astype(np.uint8).tobytes() for r in rows], pa.binary()),
-                    # One bit per bin for a quick estimate of the similarity.
-                    pa.array([None if r is None else np.packbits((r[:128] >> np.uint64(9)).astype(np.uint8) & 1)
-                              .view(np.int64).tolist() for r in rows], pa.list_(pa.int64())),
+                    # One bit per bin for a quick estimate of the similarity, in whole 64-bit words.
+                    pa.array([None if r is None else np.packbits((r >> np.uint64(9)).astype(np.uint8) & 1)
+                              .tobytes().ljust(-(-len(r) // 64) * 8, b"\0") for r in rows], pa.binary()),
                 ], names=["doc_id", "n_shingles", "s1", "s2", "bins", "bits"])
     return run
 
@@ -112,7 +113,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """
     work = WorkTables(docs.sparkSession)
     rows = work.save(docs.select("doc_id", "text").mapInArrow(
-        _sketches(width), "doc_id bigint, n_shingles bigint, s1 bigint, s2 bigint, bins binary, bits array<bigint>"),
+        _sketches(width), "doc_id bigint, n_shingles bigint, s1 bigint, s2 bigint, bins binary, bits binary"),
         "sketches")
     known = rows.where("doc_id is not null and n_shingles > 0")
     first = known.groupBy("s1", "s2").agg(
@@ -123,10 +124,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
                                     lambda i: F.substring("bins", i * BAND_ROWS + 1, F.lit(BAND_ROWS))))
     posts = classes.select("doc_id", "bits", band.alias("band", "key")).select(
         F.xxhash64("band", "key").alias("bucket"), F.col("doc_id").alias("id"), F.col("bits").alias("sketch"))
-    # Of 128 bits, sets of similarity s agree in 64 * (1 + s) on average. 32 differing bits
-    # let pass every pair of 0.8 or more but one in a million, and hardly any below 0.3.
-    differing = sum(F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("hub.sketch")[k])) for k in (0, 1))
-    near = hub_edges(posts, work, differing <= 32)
+    # Sets of similarity s differ in (1 - s) / 2 of the bits on average. Of 240 bits, 24 differ at
+    # 0.8 and 84 at 0.3; the limit lies 5.5 standard deviations above the first.
+    bits, share = BANDS * BAND_ROWS, (100 - percent) / 200
+    near = bucket_edges(posts, work, math.ceil(bits * share + 5.5 * math.sqrt(bits * share * (1 - share))))
     clusters = components(near, work)
 
     weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT))

@@ -54,6 +54,20 @@ def test_document_groups_equal_all_pairs(spark, monkeypatch, block):
             assert (row.component_id, row.kept) == (expected[row.doc_id], expected[row.doc_id] == row.doc_id)
 
 
+def test_document_pairs_among_loosely_alike_ones(spark, monkeypatch):
+    # All texts draw on the same 330 words, so with short bands every bucket is full of texts that are no near copies.
+    monkeypatch.setattr(near_duplicates, "BANDS", 240)
+    monkeypatch.setattr(near_duplicates, "BAND_ROWS", 1)
+    rng, rows = random.Random(4), []
+    for n in range(6000):
+        words = rng.sample(range(330), 65)
+        rows.append((n, " ".join(f"w{w}" for w in words[:60])))
+        if n < 600:
+            rows.append((10_000 + n, " ".join(f"w{w}" for w in words[5:])))
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), width=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 10_000 for i, _ in rows}
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 80)
     rows = [(5, text, 1.0, "a"), (2, text, 2.0, "b"), (2, text, 2.0, "b"), (9, "else", None, "c"), (None, text, None, None)]
