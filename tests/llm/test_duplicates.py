@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 
 from carelens.llm import near_duplicates, vector_duplicates
+from carelens.llm.links import bucket_edges
 from carelens.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from carelens.llm.shingles import similarity_sketch
 from carelens.llm.vector_duplicates import similar_vector_groups
+from carelens.llm.work import WorkTables
 from llm.helpers import connected, prose
 
 DOCS = "doc_id bigint, text string, score double, id string"
@@ -54,18 +56,15 @@ def test_document_groups_equal_all_pairs(spark, monkeypatch, block):
             assert (row.component_id, row.kept) == (expected[row.doc_id], expected[row.doc_id] == row.doc_id)
 
 
-def test_document_pairs_among_loosely_alike_ones(spark, monkeypatch):
-    # All texts draw on the same 330 words, so with short bands every bucket is full of texts that are no near copies.
-    monkeypatch.setattr(near_duplicates, "BANDS", 240)
-    monkeypatch.setattr(near_duplicates, "BAND_ROWS", 1)
-    rng, rows = random.Random(4), []
-    for n in range(6000):
-        words = rng.sample(range(330), 65)
-        rows.append((n, " ".join(f"w{w}" for w in words[:60])))
-        if n < 600:
-            rows.append((10_000 + n, " ".join(f"w{w}" for w in words[5:])))
-    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), width=1).collect()
-    assert {r.doc_id: r.component_id for r in got} == {i: i % 10_000 for i, _ in rows}
+@pytest.mark.parametrize("part", [2048, 20])
+def test_every_pair_of_a_bucket_is_compared(spark, monkeypatch, part):
+    monkeypatch.setattr("carelens.llm.links.BUCKET_ROWS", part)
+    sketches = np.random.default_rng(6).integers(0, 256, (100, 32)).astype(np.uint8)
+    rows = [(1, i, s.tobytes()) for i, s in enumerate(sketches)]
+    rows += [(1, 100 + i, (s ^ (np.arange(32) < 20)).astype(np.uint8).tobytes()) for i, s in enumerate(sketches)]
+    posts = spark.createDataFrame(rows, "bucket bigint, id bigint, sketch binary")
+    edges = bucket_edges(posts, WorkTables(spark), 20).collect()
+    assert sorted(tuple(sorted(e)) for e in {frozenset(e) for e in edges}) == [(i, 100 + i) for i in range(100)]
 
 
 def test_one_document_of_each_group_stays(spark):
