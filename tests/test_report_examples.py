@@ -3,10 +3,11 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelens import HealthTables
 from carelens.reports import medicines, pharmacies
-from carelens.sources.schema import TABLE_DDL
+from carelens.sources.schema import TABLE_DDL, schema_of
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +55,23 @@ def test_top_makers_by_substance(spark, tables):
     assert found(report(spark, tables)) == [("Acme", 132), ("Bolt", 10), ("Dent", 10)]
     assert found(report(spark, tables, k=1)) == [("Acme", 132)]
     assert found(report(spark, tables, text="other")) == [("Acme", 90)]
+
+
+def test_relative_price_tags_has_one_row_per_store(spark):
+    medicine = spark.createDataFrame(
+        [(1, "A", "S", "1.00"), (2, "B", "s", "100.00"), (3, "C", "N", "1.00"), (4, "D", "S", "30.00")],
+        "medicineID bigint, productName string, hospitalExclusive string, maxPrice string")
+    for name in [f.name for f in schema_of("medicine") if f.name not in medicine.columns]:
+        medicine = medicine.withColumn(name, F.lit(None).cast("string"))
+    # Two stores of one chain hold medicine 1; the third store bears another name.
+    pharmacy = spark.createDataFrame(
+        [(10, "Chain", None, 1), (11, "CHAIN", None, 1), (12, "Other", None, 1)],
+        "pharmacyID bigint, pharmacyName string, phone string, addressID bigint")
+    stock = spark.createDataFrame(
+        [(10, 1, 5, 0), (11, 1, 5, 0), (11, 2, 5, 0), (12, 1, 5, 0), (10, 3, 5, 0), (10, 4, 5, 0)],
+        "pharmacyID bigint, medicineID bigint, quantity int, discount int")
+    t = HealthTables.from_frames(spark, medicine=medicine, pharmacy=pharmacy, stock=stock)
+    report = medicines.relative_price_tags
+    assert sorted(found(report(spark, t, pharmacy="chain"))) == [
+        (1, "A", "affordable"), (1, "A", "affordable"), (2, "B", "costly")]
+    assert found(report(spark, t, pharmacy="other")) == [(1, "A", "affordable")]
