@@ -4,13 +4,14 @@ Plain identifiers are found in the text as it stands.  A text with signs of a di
 is then rewritten by two transducers, and searched again:
 
 1. letters, digits and signs that only look like ASCII ones (Cyrillic, Greek, full-width,
-   mathematical) become ASCII, one character for one;
-2. spelled digits become digits, and words or brackets for ``@``, ``.`` and ``+`` become
-   those signs ("ann (at) mail dot com", "plus four nine ...").
+   mathematical, digits of other scripts) become ASCII, one character for one;
+2. invisible characters go, spelled digits and letters within numbers become digits, and
+   words or brackets for ``@``, ``.`` and ``+`` become those signs ("ann (at) mail dot com",
+   "plus four nine ...").
 
 The second one notes every replacement with its place in the text, so that a span found
-in the rewritten text leads back to the characters that it came from.  Such a span counts
-only if it overlaps no plain one of its kind.
+in the rewritten text leads back to the characters that it came from.  Such a span is
+added if no plain one of its kind holds it.
 
 All patterns take time in proportion to the text, however it is made.
 """
@@ -95,8 +96,12 @@ def _lookalikes() -> dict[int, str]:
         plain = unicodedata.normalize("NFKC", chr(code))
         if len(plain) == 1 and plain.isascii():
             table[code] = plain
+    # Digits of all scripts.
+    for code in range(0x80, 0x20000):
+        if unicodedata.decimal(chr(code), None) is not None:
+            table[code] = str(unicodedata.decimal(chr(code)))
     # Cyrillic and Greek letters with the shape of a Latin one, and other dots, hyphens and at signs.
-    pairs = ("аa еe оo рp сc уy хx ѕs іi јj ԁd һh ԛq ԝw АA ВB ЕE КK МM НH ОO РP СC ТT УY ХX ЅS ІI ЈJ "
+    pairs = ("аa еe оo рp сc уy хx ѕs іi јj ԁd һh ԛq ԝw ɡg ɑa ıi АA ВB ЕE КK МM НH ОO РP СC ТT УY ХX ЅS ІI ЈJ "
              "αa οo ρp νv ιi κk ΑA ΒB ΕE ΖZ ΗH ΙI ΚK ΜM ΝN ΟO ΡP ΤT ΥY ΧX ․. 。. ‐- ‑- ‒- –- −- ﹫@")
     table.update({ord(pair[0]): pair[1] for pair in pairs.split()})
     return table
@@ -115,15 +120,20 @@ DIGIT_WORDS = {
 _DIGIT_OF = {word: str(digit) for words in DIGIT_WORDS.values() for digit, word in enumerate(words.split())}
 _SPELLED = "(?:" + "|".join(sorted(_DIGIT_OF, key=len, reverse=True)) + r")\b"
 _DOT = "(?:dot|punkt|point|punto)"
-# Two or more spelled digits in a row, so that a single "one" or "six" stays a word.
-_DIGITS = re.compile(rf"\b{_SPELLED}(?:[ ,-]{{1,2}}{_SPELLED})++", re.I)
-_TWO_DIGITS = re.compile(rf"{_SPELLED}[ ,-]{{1,2}}{_SPELLED}")  # a fast first test in lower case
-_WORD = re.compile(r"\w+")
+# A spelled digit counts only beside another digit: a single "one" or "six" stays a word.
+_DIGIT = re.compile(rf"\b{_SPELLED}|[0-9]+", re.I)
+_BETWEEN = re.compile(rf"[ ,.()-]{{1,3}}| {_DOT} ", re.I)
+_SPELLED_WORD = re.compile(rf"\b{_SPELLED}")
+# O and l in a number stand for 0 and 1.
+_LETTER_IN_NUMBER = re.compile("(?<=[0-9])[OolI](?=[0-9.]|[ -][0-9])")
+_INVISIBLE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]+")
 _BRACKETED = re.compile(rf" ?[(\[{{<] ?(?:(at|@)|{_DOT}|\.) ?[)\]}}>] ?", re.I)
-# Bare words count only in a whole address, "ann at mail dot com": "at" and "dot" alone are common words.
-_BARE = re.compile(rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+(?: {_DOT} [\w%+-]{{1,64}}+){{0,4}}+(?: at |@)"
-                   rf"[\w-]{{1,64}}+(?: {_DOT} [\w-]{{1,64}}+){{1,6}}", re.I)
-_BARE_SIGN = re.compile(rf" (?:(at)|{_DOT}) ", re.I)
+# Bare words count only in a whole address.  "at" is a common word: the dots have to be words
+# too ("ann at mail dot com"), or the name has to hold a digit or sign ("ann.7 at mail.com").
+_BARE = re.compile(rf"(?<![\w.%+-])(?:[\w.%+-]{{1,64}}+(?: {_DOT} [\w%+-]{{1,64}}+){{0,4}}+(?: at | ?@ ?)"
+                   rf"[\w-]{{1,64}}+(?: {_DOT} [\w-]{{1,64}}+){{1,6}}"
+                   r"|(?=[a-z]*[0-9._%+-])[\w.%+-]{1,64}+ (?:at|@) [\w-]{1,64}+(?:\.[\w-]{1,64}+){1,6})", re.I)
+_BARE_SIGN = re.compile(rf" (?:(at|@)|{_DOT}) | ?(@) ?", re.I)
 _SPELLED_DOT = re.compile(rf"(?<=[0-9]) {_DOT} (?=[0-9])", re.I)
 _SPELLED_PLUS = re.compile(r"\bplus (?=[0-9])", re.I)
 
@@ -163,23 +173,35 @@ def _before(places: list[tuple[int, int, int, int]], at: int) -> tuple[int, int]
     return (start, end) if at < new_end else (at - new_end + end, at - new_end + end + 1)
 
 
+def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
+    """Replacements that turn spelled digits into digits; one space or comma between two of them goes too."""
+    found = list(_DIGIT.finditer(text))
+    beside = [bool(_BETWEEN.fullmatch(text, a.end(), b.start())) for a, b in zip(found, found[1:])]
+    edits = []
+    for i, word in enumerate(found):
+        digit = _DIGIT_OF.get(word[0].lower())
+        before, after = i > 0 and beside[i - 1], i < len(beside) and beside[i]
+        if digit and (before or after):
+            if before and found[i - 1][0].lower() in _DIGIT_OF and text[found[i - 1].end():word.start()] in (" ", ", "):
+                edits.append((found[i - 1].end(), word.start(), ""))
+            edits.append((*word.span(), digit))
+    return edits
+
+
 def undisguised(text: str) -> Rewritten | None:
     """``text`` with its disguises taken off; None if it has none."""
     plain = text if text.isascii() or _LOOKALIKE_SIGNS.isdisjoint(text) else text.translate(LOOKALIKES)
     out = Rewritten(plain)
-    digits = []
-    for run in _DIGITS.finditer(plain) if _TWO_DIGITS.search(plain.lower()) else ():
-        done = run.start()
-        for word in _WORD.finditer(plain, *run.span()):
-            digits += [(done, word.start(), ""), (*word.span(), _DIGIT_OF[word[0].lower()])]
-            done = word.end()
-    out.replace(digits)
-    if digits:
+    if not plain.isascii():
+        out.replace([(*m.span(), "") for m in _INVISIBLE.finditer(out.text)])
+    if _SPELLED_WORD.search(out.text.lower()):
+        out.replace(_spelled_digits(out.text))
         out.replace([(*m.span(), ".") for m in _SPELLED_DOT.finditer(out.text)])
         out.replace([(*m.span(), "+") for m in _SPELLED_PLUS.finditer(out.text)])
+    out.replace([(*m.span(), "0" if m[0] in "Oo" else "1") for m in _LETTER_IN_NUMBER.finditer(out.text)])
     out.replace([(*m.span(), "@" if m[1] else ".") for m in _BRACKETED.finditer(out.text)])
     if _BARE_SIGN.search(out.text):
-        out.replace([(*m.span(), "@" if m[1] else ".") for whole in _BARE.finditer(out.text)
+        out.replace([(*m.span(), "@" if m[1] or m[2] else ".") for whole in _BARE.finditer(out.text)
                      for m in _BARE_SIGN.finditer(out.text, *whole.span())])
     return out if out.text != text else None
 
@@ -194,7 +216,7 @@ def personal_spans(text: str) -> list[tuple[str, int, int, bool]]:
         for kind, start, end in plain_spans(rewritten.text):
             start, end = rewritten.source(start, end)
             near = bisect_right(taken[kind], start, key=lambda span: span[0])
-            if not any(a < end and start < b for a, b in taken[kind][max(0, near - 1): near + 1]):
+            if not near or taken[kind][near - 1][1] < end:
                 found.append((kind, start, end, True))
         found.sort(key=lambda span: (KINDS.index(span[0]), span[1]))
     return found

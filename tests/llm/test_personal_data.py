@@ -55,16 +55,23 @@ def test_plain_spans_of_random_texts():
 @pytest.mark.parametrize("kind, disguise", [
     ("email", "ann (at) mail [dot] example {dot} com"), ("email", "ann at mail dot example dot com"),
     ("email", "ann[at]mail.example.com"), ("email", "аnn@mаil.example.com"), ("email", "ann＠mail．example．com"),
+    ("email", "ann.7 at mail.example.com"), ("email", "ann @ mail dot example dot com"), ("email", "ann@ma\u200bil.example.com"),
+    ("phone", "+1 (five five five) 010-nine nine nine nine"), ("phone", "+1 555 0l0 9999"),
+    ("phone", "+٤٩ ٣٠ ١٢٣٤٥٦"), ("card", "4111 1111 one one one one 1111"), ("ip", "1O2.16O.1.1"),
     ("phone", "plus four nine one five five five one two three four"), ("phone", "+４９ ３０ １２３４５６"),
     ("card", "four one one one one one one one one one one one one one one one"), ("card", "4111–1111–1111–1111"),
     ("ip", "one nine two dot one six eight dot one one dot two three"), ("ip", "𝟏𝟗𝟐.𝟏𝟔𝟖.𝟏.𝟏"),
 ])
 def test_disguises_lead_back_to_their_characters(kind, disguise):
-    for before, after in (("", ""), ("Ünï 🙂 a@b.c [dot] seven, two: ", " ; ok")):
+    for before, after in (("", ""), ("Ünï 🙂 a@b.c seven, two (x): ", " ; ok")):
         found = [(k, (before + disguise + after)[a:b], d) for k, a, b, d in personal_spans(before + disguise + after)]
         assert [f for f in found if f[2]] == [(kind, disguise, True)]
 
 
+def test_longer_disguised_span_is_added():
+    assert personal_spans("аnn@mail.com") == [("email", 0, 12, True), ("email", 1, 12, False)]
+
+
 @pytest.mark.parametrize("text", [
     "look at example.com", "meet at noon dot", "one two three", "the one at home", "years 1999–2003", "а б в г", "at dot at dot at"])
 def test_ordinary_text_has_no_spans(text):
