@@ -1,29 +1,20 @@
-"""Append-only log tables on any Hadoop-compatible file system, and the shared work folder.
-
-A log lives in one folder.  An append first writes its rows, and then a small
-version file that makes them part of the log.  Version numbers are claimed by
-an atomic rename, as in Spark's own streaming checkpoints, so of two appends at
-the same time one wins, and the other is built again on the winner's result.
-Nothing that belongs to a log is ever rewritten or deleted.
-
-A version also holds the log's largest key, the last batch of every stream
-that writes to the log, and optionally a state table.  A writer that continues
-the log reads these instead of the log itself.
-"""
+"""Append-only log tables as partitioned Parquet, and the shared work folder."""
 
 from __future__ import annotations
 
-import json
 import tempfile
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.errors.exceptions.base import PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-from py4j.protocol import Py4JJavaError
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+#: A stream's name and the number of its micro-batch.
+Batch = tuple[str, int]
+#: Stands for the stream's name where a batch job writes.
+LOADS = "loads"
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -76,135 +67,93 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-class Versions:
-    """The numbered versions of a table: JSON files that name the folders belonging to each."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-
-    def new_folder(self, kind: str) -> str:
-        return f"{self.path}/{kind}/attempt={uuid.uuid4().hex}"
-
-    def latest(self) -> tuple[int, dict]:
-        """The largest version number and its content; (0, {}) for a new table."""
-        fs, folder = _fs(self.spark, f"{self.path}/versions")
-        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-        newest = max((n for n in names if n.endswith(".json") and n[0] not in "._"), default=None)
-        if newest is None:
-            return 0, {}
-        stream = fs.open(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, newest))
-        try:
-            return int(newest[:-5]), json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
-
-    def commit(self, number: int, content: dict) -> bool:
-        """Make ``content`` version ``number``; False if another writer has taken that number."""
-        jvm = self.spark.sparkContext._jvm
-        fs, draft = _fs(self.spark, f"{self.path}/drafts/{uuid.uuid4().hex}")
-        target = jvm.org.apache.hadoop.fs.Path(f"{self.path}/versions/{number:012d}.json")
-        out = fs.create(draft, False)
-        out.write(bytearray(json.dumps(content).encode()))
-        out.close()
-        fs.mkdirs(target.getParent())
-        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-            fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
-        no_overwrite = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
-        try:
-            files.rename(fs.makeQualified(draft), fs.makeQualified(target), no_overwrite)
-        except (Py4JJavaError, PySparkException):
-            if not fs.exists(target):
-                raise
-            fs.delete(draft, False)
-            return False
-        return True
-
+class LogRowsRejected(ValueError):
+    """New log rows break a rule of the log."""
 
-@dataclass
-class LogState:
-    """What a writer continues from: the log's largest key and its state table (None: no state yet)."""
 
-    last: int
-    state: DataFrame | None
+class LogTable:
+    """An append-only Parquet log in one folder, with one partition per stream, batch and attempt.
 
+    ``key`` is an integral column that only grows.  ``rules`` are SQL conditions that every row
+    has to meet, besides having no nulls.
 
-class LogTable:
-    """An append-only Parquet log with a fixed schema, whose integral column ``key`` only grows."""
+    Nothing is ever rewritten or deleted.  Writing a batch again adds an attempt, and of a batch
+    only the newest attempt counts, so a micro-batch that is replayed after a failure leaves one
+    copy.  One job writes to a log at a time, and a stopped stream finishes its last batch before
+    another job writes.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str):
-        self.spark, self.key = spark, key
-        self.versions = Versions(spark, path)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str, rules: Sequence[str] = ()):
+        self.spark, self.path, self.key, self.rules = spark, path.rstrip("/"), key, rules
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._own_states: list[str] = []
 
     def create_if_missing(self) -> "LogTable":
         """Create the log, empty, unless it already exists."""
-        if not self.versions.latest()[0]:
-            self.append(lambda before: (self.spark.createDataFrame([], self.schema), None))
+        if self._attempts() is None:
+            self.put(self.spark.createDataFrame([], self.schema), (LOADS, 0))
         return self
 
-    def read(self) -> DataFrame:
-        """All entries of the log."""
-        if not self.versions.latest()[0]:
-            return self.spark.createDataFrame([], self.schema)
-        committed = self.spark.read.schema("rows string").json(f"{self.versions.path}/versions").select(
-            F.regexp_extract("rows", "attempt=(.*)", 1).alias("attempt"))
-        stored = StructType([*self.schema.fields, StructField("attempt", StringType())])
-        rows = self.spark.read.schema(stored).parquet(f"{self.versions.path}/rows")
-        return rows.join(committed, "attempt", "left_semi").select(*self.schema.fieldNames())
-
-    def append(self, build: Callable[[LogState], tuple[DataFrame, DataFrame | None]],
-               batch: tuple[str, int] | None = None) -> DataFrame:
-        """Append what ``build`` makes of the log's present state, and return the new rows.
-
-        ``build`` returns the new rows and, for a log with a state table, the new state.  It
-        runs again if another writer was faster.  ``batch`` names a stream and its
-        micro-batch; one that is already in the log appends nothing.  Rows are checked
-        before they count: no nulls, and unique keys that follow the log's largest one.
-        """
-        while True:
-            number, content = self.versions.latest()
-            streams = content.get("streams", {})
-            if batch and streams.get(batch[0], -1) >= batch[1]:
-                return self.spark.createDataFrame([], self.schema)
-            last, state = content.get("last", 0), content.get("state")
-            rows, new_state = build(LogState(last, self.spark.read.parquet(state) if state else None))
-            written = self.versions.new_folder("rows")
-            rows.select(*self.schema.fieldNames()).write.parquet(written)
-            appended = self.spark.read.schema(self.schema).parquet(written)
-            content = {"rows": written, "last": check_log_rows(appended, self.key, last), "state": state,
-                       "streams": streams | ({batch[0]: batch[1]} if batch else {})}
-            if new_state is not None:
-                content["state"] = self.versions.new_folder("state")
-                new_state.write.parquet(content["state"])
-            if self.versions.commit(number + 1, content):
-                if new_state is not None:
-                    self._replace_state(content["state"])
-                return appended
-            remove_own(self.spark, written)
-
-    def _replace_state(self, newest: str) -> None:
-        """Remove this writer's own older states; the last two stay for readers that have just begun."""
-        self._own_states.append(newest)
-        while len(self._own_states) > 2:
-            remove_own(self.spark, self._own_states.pop(0))
-
-
-class LogRowsRejected(ValueError):
-    """New log rows break the log's key or not-null rule."""
-
+    def _attempts(self) -> DataFrame | None:
+        stored = StructType([*self.schema.fields, StructField("stream", StringType()),
+                             StructField("batch", LongType()), StructField("attempt", LongType())])
+        try:
+            return self.spark.read.schema(stored).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
-def check_log_rows(rows: DataFrame, key: str, after: int) -> int:
-    """Check new rows in one aggregate, and return the log's new largest key."""
+    def read(self, before: Batch | None = None) -> DataFrame:
+        """All entries; with ``before``, without those of that batch and of later ones of its stream."""
+        rows = self._attempts()
+        if rows is None:
+            return self.spark.createDataFrame([], self.schema)
+        if before:
+            rows = rows.where((F.col("stream") != before[0]) | (F.col("batch") < before[1]))
+        newest = rows.groupBy("stream", "batch").agg(F.max("attempt").alias("attempt"))
+        return rows.join(newest, ["stream", "batch", "attempt"], "left_semi").select(*self.schema.fieldNames())
+
+    def last_key(self, before: Batch | None = None) -> int:
+        """The largest key in the log; 0 for an empty one."""
+        return self.read(before).agg(F.max(self.key)).first()[0] or 0
+
+    def next_load(self) -> Batch:
+        """The name of a new batch that belongs to no stream."""
+        rows = self._attempts()
+        last = None if rows is None else rows.where(F.col("stream") == LOADS).agg(F.max("batch")).first()[0]
+        return LOADS, (last or 0) + 1
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Check ``rows``, make them the log's entries of ``batch`` (default: a new one), and return them."""
+        batch = batch or self.next_load()
+        rows = rows.select(*self.schema.fieldNames())
+        check_log_rows(rows, self.key, self.last_key(batch), self.rules)
+        return self.put(rows, batch)
+
+    def put(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """Store ``rows`` as those of ``batch`` without any check, and return them."""
+        stored = self._attempts()
+        last = None if stored is None else stored.where(
+            (F.col("stream") == batch[0]) & (F.col("batch") == batch[1])).agg(F.max("attempt")).first()[0]
+        folder = f"{self.path}/stream={batch[0]}/batch={batch[1]}/attempt={(last or 0) + 1}"
+        rows.write.mode("append").parquet(folder)
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+
+def check_log_rows(rows: DataFrame, key: str, after: int, rules: Sequence[str] = ()) -> None:
+    """Refuse rows with nulls, with keys that repeat or don't follow ``after``, or that break a rule."""
     nulls = sum((F.count_if(F.col(c).isNull()) for c in rows.columns), F.lit(0))
+    broken = [F.count_if(~F.expr(rule)).alias(f"rule{i}") for i, rule in enumerate(rules)]
     found = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("keys"), F.min(key).alias("low"),
-                     F.max(key).alias("high"), nulls.alias("nulls")).first()
+                     nulls.alias("nulls"), *broken).first()
     if found["n"] == 0:
-        return after
+        return
     if found["nulls"]:
         raise LogRowsRejected(f"{found['nulls']} null values in new log rows")
+    for i, rule in enumerate(rules):
+        if found[f"rule{i}"]:
+            raise LogRowsRejected(f"{found[f'rule{i}']} new log rows break the rule {rule}")
     if found["keys"] != found["n"]:
         raise LogRowsRejected(f"duplicate {key} in new log rows")
     if found["low"] <= after:
         raise LogRowsRejected(f"{key} {found['low']} does not follow the log's largest {key} {after}")
-    return int(found["high"])

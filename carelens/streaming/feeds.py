@@ -1,9 +1,9 @@
 """Structured Streaming forms of the two change logs, exactly once across restarts.
 
 Both read a table as a stream (new files are new rows) and append each
-micro-batch to a :class:`~carelens.sources.logs.LogTable`.  The log remembers the
-last micro-batch of every stream, so one that Spark replays after a failure
-appends nothing, and the streaming checkpoint records which files were consumed.
+micro-batch to a :class:`~carelens.sources.logs.LogTable`.  The streaming checkpoint
+records which files were consumed, and a micro-batch that Spark replays after a
+failure takes the place of its first attempt in the log.
 A stopped query therefore resumes where it left off without duplicates or gaps,
 and a stream can continue a log that a batch job has filled.
 
@@ -11,7 +11,7 @@ and a stream can continue a log that a batch job has filled.
   logged so far and then goes through the same rounds as the batch form.
 * :func:`stream_stock_change_log`: each micro-batch goes through the batch
   form's steps, which continue from the last seq and quantity of every stock
-  row in the log's state table.
+  row, kept beside the log.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.sources.logs import is_file, scratch_path
+from carelens.sources.logs import Batch, is_file, scratch_path
 from carelens.sources.schema import schema_of
 from carelens.sources.tables import as_tables
 from carelens.streaming import places, stock
@@ -41,7 +41,7 @@ def read_feed(spark: SparkSession, path: str, table: str, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def _start(stream: DataFrame, append: Callable[[DataFrame, tuple[str, int]], object], checkpoint: str,
+def _start(stream: DataFrame, append: Callable[[DataFrame, Batch], object], checkpoint: str,
            available_now: bool, name: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The query's id is kept in its checkpoint: the same after a restart, another one for a new checkpoint.

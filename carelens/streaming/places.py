@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators.sequence import number_rows
-from carelens.sources.logs import LogTable, work_dir
+from carelens.sources.logs import Batch, LogTable, work_dir
 from carelens.sources.schema import PLACES_ADDED_DDL
 from carelens.sources.tables import as_tables
 
@@ -147,20 +147,24 @@ def build_place_entries(inserts: DataFrame, logged: DataFrame, start: int,
     return PlaceLogResult(entries, rejected)
 
 
+#: What the log accepts as a place.
+PLACE_RULES = ("placeType in ('city', 'state')", "char_length(placeName) <= 255")
+
+
 def places_log(spark: SparkSession, path: str) -> LogTable:
     """The PlacesAdded log table at ``path``."""
-    return LogTable(spark, path, PLACES_ADDED_DDL, "placeID")
+    return LogTable(spark, path, PLACES_ADDED_DDL, "placeID", PLACE_RULES)
 
 
-def log_places(log: LogTable, inserts: DataFrame, first_sighting: bool = False,
-               batch: tuple[str, int] | None = None) -> DataFrame:
+def log_places(log: LogTable, inserts: DataFrame, first_sighting: bool = False, batch: Batch | None = None) -> DataFrame:
     """Append the entries that ``inserts`` add to ``log``, and return them.
 
     The log is read for the names in it, of which it holds each about once: it
     grows with the number of places, not with the feed.
     """
-    return log.append(lambda before: (
-        build_place_entries(inserts, log.read(), before.last + 1, first_sighting).entries, None), batch)
+    batch = batch or log.next_load()
+    entries = build_place_entries(inserts, log.read(batch), log.last_key(batch) + 1, first_sighting).entries
+    return log.append(entries, batch)
 
 
 def _run(spark: SparkSession, source, log_path: str | None, first_sighting: bool) -> PlaceLogResult:

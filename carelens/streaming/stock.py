@@ -22,11 +22,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators.sequence import lag_within, number_rows
-from carelens.sources.logs import LogState, LogTable, Versions, remove_own
+from carelens.sources.logs import Batch, LogTable
 from carelens.sources.schema import KEEP_LOG_STORED_DDL
 from carelens.sources.tables import as_tables
 
@@ -83,26 +84,50 @@ def build_change_log(accepted: DataFrame, state: DataFrame | None, start: int) -
 
 def keep_log(spark: SparkSession, path: str) -> LogTable:
     """The Keep_Log table at ``path``."""
-    return LogTable(spark, path, KEEP_LOG_STORED_DDL, "id")
+    return LogTable(spark, f"{path.rstrip('/')}/changes", KEEP_LOG_STORED_DDL, "id")
 
 
-def log_stock_changes(log: LogTable, updates: DataFrame, stock: DataFrame,
-                      batch: tuple[str, int] | None = None) -> DataFrame:
+class LastUpdates:
+    """The last seq and quantity that a Keep_Log holds for each stock row, kept beside the log.
+
+    A batch adds rows for the stock rows that it changes, and rewrites nothing.  Once these
+    rows outnumber the stock table, the next batch starts a new generation that holds each
+    stock row once, so a batch never reads more than about twice the stock table.
+    """
+
+    SCHEMA = "pharmacyID bigint, medicineID bigint, seq bigint, quantity int, generation bigint"
+
+    def __init__(self, log: LogTable):
+        self.table = LogTable(log.spark, f"{log.path}-last", self.SCHEMA, "seq")
+
+    def before(self, batch: Batch) -> tuple[DataFrame, int]:
+        """The newest generation as it was before ``batch``, and its number."""
+        rows = self.table.read(batch)
+        newest = rows.agg(F.max("generation")).first()[0] or 0
+        return rows.where(F.col("generation") == newest).drop("generation"), newest
+
+    def save(self, changes: DataFrame, before: DataFrame, generation: int, stock: DataFrame, batch: Batch) -> None:
+        rows = changes.select(*KEYS, "seq", F.col("new_quantity").alias("quantity"))
+        if before.count() > stock.count():
+            rows, generation = before.union(rows), generation + 1
+        last = rows.groupBy(*KEYS).agg(F.max(F.struct("seq", "quantity")).alias("last")).select(*KEYS, "last.*")
+        self.table.put(last.withColumn("generation", F.lit(generation).cast("bigint")), batch)
+
+
+def log_stock_changes(log: LogTable, updates: DataFrame, stock: DataFrame, batch: Batch | None = None) -> DataFrame:
     """Append the changes that ``updates`` make to ``log``, and return them.
 
     Feeds come in seq order, but for repeated deliveries: an update of a stock row
-    counts only if its seq follows the last one logged for that row.  The log's
-    state table keeps that seq and its quantity, one row per stock row updated.
+    counts only if its seq follows the last one logged for that row.
     """
-    def build(before: LogState) -> tuple[DataFrame, DataFrame]:
-        # The changes are numbered from a checkpointed copy, so both uses see the same rows.
-        changes = build_change_log(split_updates(updates, stock)[0], before.state, before.last + 1)
-        state = changes.select(*KEYS, "seq", F.col("new_quantity").alias("quantity"))
-        if before.state is not None:
-            state = before.state.union(state)
-        return changes, state.groupBy(*KEYS).agg(F.max(F.struct("seq", "quantity")).alias("last")).select(*KEYS, "last.*")
-
-    return log.append(build, batch)
+    batch, state = batch or log.next_load(), LastUpdates(log)
+    known, generation = state.before(batch)
+    accepted = split_updates(updates, stock)[0]
+    concerned = known.join(accepted.select(*KEYS).distinct(), KEYS, "left_semi").groupBy(*KEYS).agg(
+        F.max(F.struct("seq", "quantity")).alias("last")).select(*KEYS, "last.*")
+    changes = log.append(build_change_log(accepted, concerned, log.last_key(batch) + 1), batch)
+    state.save(changes, known, generation, stock, batch)
+    return changes
 
 
 def append_stock_changes(spark: SparkSession, source, log_path: str | None = None) -> StockLogResult:
@@ -161,28 +186,36 @@ def merge_stock_updates(stock: DataFrame, updates: DataFrame) -> StockMergeResul
     return StockMergeResult(out, ignored)
 
 
-def current_stock(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The latest version of the stock table kept at ``table_path``; None before its first merge."""
-    content = Versions(spark, table_path).latest()[1]
-    return spark.read.parquet(content["stock"]) if content else None
-
-
 def update_stock(spark: SparkSession, source, table_path: str) -> StockMergeResult:
     """Merge the stock_update feed of ``source`` into the stock table kept at ``table_path``.
 
-    The table starts as the stock of ``source``.  Every merge becomes its new version, of
-    which readers see all or nothing.  Merging a feed again, or an older one later,
-    changes nothing.
+    The table starts as the stock of ``source``.  A merge adds the rows that it changes, and the
+    newest row of each (pharmacy, medicine) counts.  Merging a feed again, or an older one later,
+    adds nothing, so a merge that was cut off is simply run again.
     """
-    t, versions = as_tables(spark, source), Versions(spark, table_path)
-    while True:
-        number, content = versions.latest()
-        result = merge_stock_updates(spark.read.parquet(content["stock"]) if content else t.stock, t.stock_update)
-        written = versions.new_folder("stock")
-        result.stock.write.parquet(written)
-        if versions.commit(number + 1, {"stock": written}):
-            return StockMergeResult(spark.read.parquet(written), result.ignored)
-        remove_own(spark, written)  # another merge was faster: this one is built again on its result
+    t = as_tables(spark, source)
+    start = t.stock.withColumn("updated_seq", F.lit(None).cast("bigint"))
+    held = current_stock(spark, table_path)
+    if held is None:
+        held = start.limit(0)
+    result = merge_stock_updates(held.unionByName(start.join(held, KEYS, "left_anti")), t.stock_update)
+    before = held.select(*KEYS, F.struct("updated_seq").alias("_before"))
+    result.stock.join(before, KEYS, "left").where(
+        "_before is null or not updated_seq <=> _before.updated_seq").drop("_before").write.mode("append").parquet(table_path)
+    return StockMergeResult(current_stock(spark, table_path), result.ignored)
+
+
+def current_stock(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The stock table kept at ``table_path``; None before its first merge."""
+    try:
+        rows = spark.read.parquet(table_path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+    # Rows without any update have a null seq, which comes first.
+    newest = F.max_by(F.struct("quantity", "discount", "updated_seq"), F.struct("updated_seq"))
+    return rows.groupBy(*KEYS).agg(newest.alias("_row")).select(*KEYS, "_row.*")
 
 
 def apply_stock_updates(spark: SparkSession, source, table_path: str | None = None) -> DataFrame:

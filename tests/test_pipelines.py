@@ -201,7 +201,7 @@ def _log(spark):
 
 
 def _rows(spark, *rows):
-    return lambda before: (spark.createDataFrame(rows, "id bigint, medicineID bigint, quantity int"), None)
+    return spark.createDataFrame(rows, "id bigint, medicineID bigint, quantity int")
 
 
 def test_log_rejects_bad_rows(spark):
@@ -215,24 +215,44 @@ def test_log_rejects_bad_rows(spark):
     assert [tuple(r) for r in log.read().collect()] == [(6, 1, 3)]
 
 
-def test_appends_at_the_same_time_both_count(spark):
-    log = _log(spark).create_if_missing()
+def test_places_log_accepts_cities_and_states_only(spark):
+    log = places.places_log(spark, os.path.join(_scratch(), "log"))
 
-    def slower(before):
-        if before.last == 0:  # another writer appends while these rows are built
-            LogTable(spark, log.versions.path, log.schema, "id").append(_rows(spark, (1, 7, 7)))
-        return _rows(spark, (before.last + 1, 8, 8))(before)
+    def place(kind, name="Utrecht"):
+        return spark.createDataFrame([(1, name, kind)], "placeID bigint, placeName string, placeType string").withColumn(
+            "timeAdded", F.lit("2022-01-01 00:00:00").cast("timestamp_ntz"))
 
-    log.append(slower)
-    assert sorted(map(tuple, log.read().collect())) == [(1, 7, 7), (2, 8, 8)]
+    for bad in (place("province"), place("city", "x" * 256)):
+        with pytest.raises(LogRowsRejected, match="rule"):
+            log.append(bad)
+    log.append(place("city"))
+    assert log.read().count() == 1
 
 
-def test_replayed_micro_batch_appends_nothing(spark):
+def test_replayed_micro_batch_counts_once(spark):
     log = _log(spark)
+    log.append(_rows(spark, (1, 1, 1)), ("stream", 0))
+    log.append(_rows(spark, (2, 5, 5), (3, 6, 6)), ("stream", 1))  # stands for an attempt that failed later on
+    log.append(_rows(spark, (2, 7, 7)), ("stream", 1))
+    log.append(_rows(spark, (3, 1, 1)), ("another stream", 0))
+    assert sorted(map(tuple, log.read().collect())) == [(1, 1, 1), (2, 7, 7), (3, 1, 1)]
+
+
+def test_replayed_stock_changes_start_from_the_same_quantity(spark):
+    held = spark.createDataFrame([(1, 7, 700, 0)], "pharmacyID bigint, medicineID bigint, quantity int, discount int")
+    log = stock.keep_log(spark, os.path.join(_scratch(), "log"))
+
+    def updates(*rows):
+        return spark.createDataFrame(rows, "seq bigint, pharmacyID bigint, medicineID bigint, quantity int")
+
+    stock.log_stock_changes(log, updates((1, 1, 7, 650)), held, ("stream", 0))
     for _ in range(2):
-        log.append(_rows(spark, (1, 1, 1)), batch=("stream", 0))
-    log.append(_rows(spark, (2, 1, 1)), batch=("another stream", 0))
-    assert log.read().count() == 2
+        stock.log_stock_changes(log, updates((2, 1, 7, 600), (3, 1, 7, 640)), held, ("stream", 1))
+    # By now the kept quantities outnumber the stock rows and start anew.
+    for batch, quantity in ((2, 10), (3, 30), (4, 60)):
+        stock.log_stock_changes(log, updates((batch + 2, 1, 7, quantity)), held, ("stream", batch))
+    got = log.read().orderBy("id").select("id", "quantity").collect()
+    assert [tuple(r) for r in got] == [(1, -50), (2, -50), (3, 40), (4, -630), (5, 20), (6, 30)]
 
 
 def test_streams_read_tables_stored_as_folders(spark):
