@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame
 #: How the byte-level vocabularies cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: White space (as ``\s`` in ``SPLIT``) so long that searching it with ``SPLIT`` could fail.
+LONG_GAP = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 #: Penalties in tokens of padding for a cut at a sentence end and inside a sentence.
 SENTENCE_CUT, INNER_CUT = 4, 32
 #: Sentences longer than this many tokens may be cut inside, every so many tokens.
@@ -48,6 +51,16 @@ class ByteTokenizer:
         self.ends_sentence[[r for token, r in ranks.items() if token.endswith((b".", b"!", b"?", b"\n"))]] = True
 
     def encode(self, text: str) -> list[int]:
+        ids, begin = [], 0
+        for gap in LONG_GAP.finditer(text):
+            # A gap is one piece, but for its last character where a word follows.
+            end = gap.end() - (gap.end() < len(text) and not text.startswith(END_OF_TEXT, gap.end()))
+            ids += self._split(text[begin: gap.start()])
+            ids += self._encoding._encode_single_piece(text[gap.start(): end])
+            begin = end
+        return ids + self._split(text[begin:])
+
+    def _split(self, text: str) -> list[int]:
         if END_OF_TEXT in text:
             return self._encoding.encode(text, allowed_special="all")
         return self._encoding.encode_ordinary(text)

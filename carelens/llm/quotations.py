@@ -2,8 +2,8 @@
 
 A line that starts with one or more ``>`` quotes an earlier message; the number
 of marks is its level.  Quoted and own lines are normalised and hashed, and
-the hashes are joined within a conversation.  The message that a reply answers
-is the one that its first-level quotes come from.
+the hashes are matched within a conversation.  The message that a reply answers
+showed each quoted line with one mark less.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.llm.work import WorkTables
+from carelens.operators.sequence import max_before
 
 QUOTE = r"^((?:[ \t]*>)+)[ \t]?"
 
@@ -32,19 +33,29 @@ def quoted_lines(messages: DataFrame) -> DataFrame:
 
 
 def parent_turns(lines: DataFrame) -> DataFrame:
-    """(conv_id, turn, parent): the earlier message that most first-level quoted lines come from.
+    """(conv_id, turn, parent): the earlier message that a reply's quoted lines come from.
 
-    Of equal counts, the later message wins.  Of several earlier messages with the same
-    own line, the last one before the reply counts as its origin.
+    First-level quotes decide.  Without any of known origin, deeper ones do: by the message that
+    quoted the line with one mark less, or else by the one that wrote it.  The message that most
+    such lines come from wins; deeper quotes settle ties, and then the later message.  Of several earlier messages with
+    the same line, the last one before the reply counts as its origin.
     """
-    known = lines.where("hash is not null")
-    # Own and quoted lines of one hash lie side by side in turn order, so each quoted line
-    # sees the last own line before it and no pairs arise.
-    before = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
-    origin = F.max(F.when(F.col("level") == 0, F.col("turn"))).over(before)
-    quoted = known.withColumn("origin", origin).where("level = 1 and origin is not null")
-    votes = quoted.groupBy("conv_id", "turn", "origin").agg(F.count(F.lit(1)).alias("n"))
-    return votes.groupBy("conv_id", "turn").agg(F.max(F.struct("n", "origin"))["origin"].alias("parent"))
+    # ``shown`` is the level at which a line stands in the message that it is sought in.
+    level, here = F.col("level"), F.lit(None).cast("int")
+    roles = F.filter(F.array(
+        F.struct(level.alias("shown"), here.alias("rank")),
+        F.struct((level - 1).alias("shown"), F.when(level == 1, 0).when(level > 1, 1).alias("rank")),
+        F.struct(F.lit(0).alias("shown"), F.when(level > 1, 2).alias("rank")),
+    ), lambda role: (role["shown"] == level) | role["rank"].isNotNull())
+    keys = ["conv_id", "hash", "shown"]
+    known = lines.where("hash is not null").select("conv_id", "turn", "hash", F.explode(roles).alias("role")).select(
+        "conv_id", "turn", "hash", "role.*").groupBy(*keys, "turn").agg(
+        F.max(F.when(F.col("rank").isNull(), F.col("turn"))).alias("own"),
+        *[F.count_if(F.col("rank") == rank).alias(f"n{rank}") for rank in range(3)])
+    # A line may occur in most messages, so the search for its last occurrence is spread over tasks.
+    quoted = max_before(known, keys, "turn", "own", "origin").where("origin is not null and n0 + n1 + n2 > 0")
+    votes = quoted.groupBy("conv_id", "turn", "origin").agg(*[F.sum(f"n{rank}").alias(f"n{rank}") for rank in range(3)])
+    return votes.groupBy("conv_id", "turn").agg(F.max(F.struct("n0", "n1", "n2", "origin"))["origin"].alias("parent"))
 
 
 def threads(parents: DataFrame, work: WorkTables) -> DataFrame:
@@ -77,17 +88,21 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     it, and within it every message follows the one that it answers.  A message that quotes nothing
     known opens a thread: its parent is null and its depth 0.
 
-    A null text stays null, and a text of quotes alone becomes empty.  Rows without conv_id or turn
-    are left out.  Different messages under one turn are all returned: their lines count together
+    A null text stays null, and a text of quotes alone becomes empty.  A message without conv_id or
+    turn can't be placed: it is returned without thread and parent, with depth 0.  Different messages under one turn are all returned: their lines count together
     when replies are linked, so they share parent, thread and depth.  Equal rows are returned once.
     Other columns are ignored.
     """
     work = WorkTables(messages.sparkSession)
-    numbered = messages.where("conv_id is not null and turn is not null")
+    placed = F.col("conv_id").isNotNull() & F.col("turn").isNotNull()
+    numbered = messages.where(placed)
     own = F.filter(F.split("text", r"\r?\n"), lambda line: ~line.rlike(QUOTE))
-    known = numbered.select("conv_id", "turn", "role", "text").distinct().withColumn(
+    known = messages.select("conv_id", "turn", "role", "text").distinct().withColumn(
         "text", F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", ""))
     parents = work.save(numbered.select("conv_id", "turn").distinct().join(
         parent_turns(quoted_lines(numbered)), ["conv_id", "turn"], "left"), "reply-parents")
-    return threads(parents, work).join(parents, ["conv_id", "turn"]).join(known, ["conv_id", "turn"]).select(
+    linked = threads(parents, work).join(parents, ["conv_id", "turn"]).join(known, ["conv_id", "turn"])
+    loose = known.where(~placed).withColumns({
+        "thread": F.lit(None).cast("bigint"), "parent": F.lit(None).cast("bigint"), "depth": F.lit(0).cast("bigint")})
+    return linked.unionByName(loose).select(
         "conv_id", "thread", "turn", "parent", "depth", "role", "text").orderBy("conv_id", "thread", "turn", "role", "text")

@@ -101,6 +101,16 @@ def test_packed_pieces_hold_every_token_once(spark, monkeypatch):
     assert packing.pack_documents(spark.createDataFrame([], DOCS), folder).count() == 0
 
 
+def test_very_long_runs_keep_their_tokens():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    reference, tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), packing.ByteTokenizer(folder)
+    n = 1_000_000
+    for text in (" " * n, "a." + " " * n + "b", "a" + "\n" * n + "b", " \n\t" * n + "<|endoftext|> a", "\u3000" * n + "é", "z" * n):
+        assert tokenizer.encode(text) == reference.encode(text, add_special_tokens=False).ids
+
+
 def best_count(word, scores, fallback):
     best = [(0.0, 0)]
     for end in range(1, len(word) + 1):
