@@ -29,6 +29,9 @@ from carelens.llm.shingles import set_signature, shingle_sets, similarity_sketch
 from carelens.llm.work import WorkTables, slices, utf8_bytes
 
 BANDS, BAND_ROWS = 40, 6
+#: Bins of a sketch. All of them, with one bit each, tell how alike two sets are; the bands take the first ones.
+#: So many keep apart documents that share half of their shingles, as with a common template.
+BINS = 512
 #: Shingles in one comparison block: about 8 MB of hashes.
 BLOCK_SHINGLES = 1_000_000
 #: Rows in clusters weigh this much at least, so a block never holds more than 2,000 rows.
@@ -41,14 +44,14 @@ def _sketches(width: int):
             for part in slices(batch, "text"):
                 sets = shingle_sets(*utf8_bytes(part.column("text")), width)
                 names = [set_signature(s) for s in sets]
-                rows = [similarity_sketch(s, BANDS * BAND_ROWS) if len(s) else None for s in sets]
+                rows = [similarity_sketch(s, BINS) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([n[0] for n in names], pa.int64()), pa.array([n[1] for n in names], pa.int64()),
-                    pa.array([None if r is None else r.astype(np.uint8).tobytes() for r in rows], pa.binary()),
-                    # One bit per bin for a quick estimate of the similarity, in whole 64-bit words.
-                    pa.array([None if r is None else np.packbits((r >> np.uint64(9)).astype(np.uint8) & 1)
-                              .tobytes().ljust(-(-len(r) // 64) * 8, b"\0") for r in rows], pa.binary()),
+                    pa.array([None if r is None else r[:BANDS * BAND_ROWS].astype(np.uint8).tobytes() for r in rows],
+                             pa.binary()),
+                    pa.array([None if r is None else np.packbits((r >> np.uint64(9)).astype(np.uint8) & 1).tobytes()
+                              for r in rows], pa.binary()),
                 ], names=["doc_id", "n_shingles", "s1", "s2", "bins", "bits"])
     return run
 
@@ -124,10 +127,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
                                     lambda i: F.substring("bins", i * BAND_ROWS + 1, F.lit(BAND_ROWS))))
     posts = classes.select("doc_id", "bits", band.alias("band", "key")).select(
         F.xxhash64("band", "key").alias("bucket"), F.col("doc_id").alias("id"), F.col("bits").alias("sketch"))
-    # Sets of similarity s differ in (1 - s) / 2 of the bits on average. Of 240 bits, 24 differ at
-    # 0.8 and 84 at 0.3; the limit lies 5.5 standard deviations above the first.
-    bits, share = BANDS * BAND_ROWS, (100 - percent) / 200
-    near = bucket_edges(posts, work, math.ceil(bits * share + 5.5 * math.sqrt(bits * share * (1 - share))))
+    # Sets of similarity s differ in (1 - s) / 2 of the bits on average. Of 512 bits, 51 differ at
+    # 0.8 and 128 at 0.5; the limit lies 5.5 standard deviations above the first.
+    share = (100 - percent) / 200
+    near = bucket_edges(posts, work, math.ceil(BINS * share + 5.5 * math.sqrt(BINS * share * (1 - share))))
     clusters = components(near, work)
 
     weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT))

@@ -30,8 +30,8 @@ from carelens.llm.work import WorkTables
 MISSED = 1e-7
 #: Vectors that meet in a bucket by chance, and the most hashes that a bucket joins to keep to it.
 CHANCE_MEETINGS, MOST_HASHES = 32, 4
-#: Sign bits that sift out chance meetings, a multiple of 64.
-SIGNS = 256
+#: Sign bits that sift out chance meetings, a multiple of 64; so many keep vectors of cosine 0.5 apart.
+SIGNS = 1024
 #: Distinct vectors in one comparison block.
 BLOCK_VECTORS = 1000
 

@@ -67,6 +67,35 @@ def test_every_pair_of_a_bucket_is_compared(spark, monkeypatch, part):
     assert sorted(tuple(sorted(e)) for e in {frozenset(e) for e in edges}) == [(i, 100 + i) for i in range(100)]
 
 
+def largest_cluster(monkeypatch, module):
+    """Lets ``module`` tell the rows of its largest cluster of candidates."""
+    seen, blocks = [], module.comparison_blocks
+
+    def watched(members, *others):
+        seen.append(members.groupBy("cluster").count().agg({"count": "max"}).first()[0] or 0)
+        return blocks(members, *others)
+
+    monkeypatch.setattr(module, "comparison_blocks", watched)
+    return seen
+
+
+def test_documents_of_one_template_are_not_compared_in_full(spark, monkeypatch):
+    seen = largest_cluster(monkeypatch, near_duplicates)
+    frame = [f"form{i}" for i in range(200)]  # similarity 0.5
+    rows = [(i, " ".join(frame + [f"x{i}y{k}" for k in range(100)]), None, None) for i in range(800)]
+    assert near_duplicate_groups(spark.createDataFrame(rows, DOCS), width=2).where("not kept").count() == 0
+    assert seen[0] < 10
+
+
+def test_vectors_of_one_direction_are_not_compared_in_full(spark, monkeypatch):
+    seen = largest_cluster(monkeypatch, vector_duplicates)
+    rng = np.random.default_rng(8)
+    matrix = np.ones(64) + rng.normal(size=(2000, 64))  # mean cosine 0.5
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id bigint, embedding array<double>")
+    assert similar_vector_groups(frame).where("n_links > 0").count() == 0
+    assert seen[0] < 100
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 80)
     rows = [(5, text, 1.0, "a"), (2, text, 2.0, "b"), (2, text, 2.0, "b"), (9, "else", None, "c"), (None, text, None, None)]
