@@ -27,8 +27,9 @@ def labelled_sample(rows: DataFrame, text_of: DataFrame, per_label: int) -> list
     for group in (["label", "part"], ["label"]):
         order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
         chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
-    # The limits hold with any number of labels, and with a doc_id that stands for many rows.
-    # The chosen ids are few enough to send to every task, so no text is shuffled.
+    # The limits hold with any number of labels, which share them evenly, and with a doc_id that stands
+    # for many rows. The chosen ids are few enough to send to every task, so no text is shuffled.
     texts = text_of.where("text is not null").select("doc_id", "text").join(
-        F.broadcast(chosen.limit(LARGEST_SAMPLE)), "doc_id").orderBy("label", "place").limit(LARGEST_SAMPLE)
-    return [(r["text"], r["label"]) for r in texts.select("text", "label").collect()]
+        F.broadcast(chosen.orderBy("place", "label").limit(LARGEST_SAMPLE)), "doc_id").orderBy(
+        "place", "label", F.xxhash64("text")).limit(LARGEST_SAMPLE).select("label", "place", "text").collect()
+    return [(r["text"], r["label"]) for r in sorted(texts, key=lambda r: (r["label"], r["place"]))]

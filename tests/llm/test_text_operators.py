@@ -146,6 +146,32 @@ def test_languages_are_told_apart(spark):
     assert none.first()[0].lang == "und"
 
 
+def test_texts_in_no_learned_language_are_told(spark):
+    # Two made-up languages are learned, and a third one and random letters are not.
+    rng = random.Random(4)
+    sounds = {"x": ["ka", "lu", "mi", "ro", "ten"], "y": ["schra", "ög", "blei", "nd", "pf"], "z": ["vost", "cek", "juw", "hyi", "dda"]}
+
+    def text(lang, words):
+        return " ".join("".join(rng.choices(sounds[lang], k=rng.randrange(1, 4))) for _ in range(words))
+
+    model = language.fit_languages([(text(lang, 90), lang) for lang in "xy" for _ in range(60)])
+    texts = [(text(lang, words), str(lang != "z")) for lang in "xyz" for words in (20, 80, 3000) for _ in range(10)]
+    texts += [("".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300)), "False") for _ in range(10)]
+    texts += [(text("x", 60).replace(" ", " %%%, 12 "), "True"), (None, "False"), ("12", "False")]
+    rows = [(i, t, want, None) for i, (t, want) in enumerate(texts)]
+    found = spark.createDataFrame(rows, DOCS).select("source", language.language(F.col("text"), model)["known"].alias("known"))
+    assert all(str(r.known) == r.source for r in found.collect())
+
+
+def test_labels_share_a_small_sample(spark, monkeypatch):
+    from carelens.llm import samples
+
+    monkeypatch.setattr(samples, "LARGEST_SAMPLE", 6)
+    rows = spark.createDataFrame([(i, f"text {i}", "abc"[i % 3]) for i in range(60)], "doc_id bigint, text string, label string")
+    got = samples.labelled_sample(rows.select("doc_id", "label"), rows, 10)
+    assert [label for _, label in got] == list("aabbcc")
+
+
 def test_toxic_passages_are_found(spark):
     # Made-up insults, mixed into made-up prose.
     def text(seed, toxic):
