@@ -11,16 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm.language import UNKNOWN, fit_languages, language, language_sample
+from carelens.llm.language import fit_languages, language, language_sample
 from carelens.llm.mixing import mixed_documents
 from carelens.llm.near_duplicates import without_near_duplicates
 from carelens.llm.packing import pack_documents
 from carelens.llm.toxicity import fit_toxicity, toxicity_sample, toxicity_score
 from carelens.llm.work import WorkTables
 
-#: Texts that fit no language better than this are rejected.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that score below one half; the labels are read from the table ``labels``."""
@@ -30,8 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose text is recognisably in one of the corpus's languages."""
-    found = language(F.col("text"), fit_languages(language_sample(docs)))
-    return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= LEAST_LANGUAGE_SCORE))
+    return docs.where(language(F.col("text"), fit_languages(language_sample(docs)))["known"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
