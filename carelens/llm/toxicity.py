@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,17 @@ from carelens.llm.samples import labelled_sample, remainder
 
 #: Training documents of each class, bytes in a window, and the compression level.
 SAMPLE, WINDOW, LEVEL = 2400, 64, 6
-#: Bytes of an n-gram; matches shorter than that are not used by the compressor either.
-GRAM = 5
+#: Bytes of an n-gram; matches shorter than that are not used by the compressor either.  Six suit insults
+#: in letters of two bytes or built from common syllables, five the short ones; calibration chooses.
+GRAMS = (5, 6)
 #: Least log-likelihood ratio of an n-gram that marks toxic text.
 EVIDENCE = 16.0
 #: Least ratio of its shares in toxic and ordinary texts.  A high one suits insults that ordinary text
 #: never has, a low one those built from common syllables; calibration chooses.
 ODDS = (20.0, 8.0, 4.0)
 TOXIC_BYTES, COMMON_WORDS = 6144, 600
+#: Weight of the share of ordinary texts misjudged against that of toxic texts missed.
+ORDINARY_ERROR = 10
 
 
 def lowered(text: str | None) -> bytes:
@@ -50,12 +54,12 @@ def windows(text: bytes) -> Iterator[bytes]:
         start = end - 1
 
 
-def grams(text: bytes) -> np.ndarray:
-    """The n-gram that starts at each byte, as a number."""
+def grams(text: bytes, gram: int) -> np.ndarray:
+    """The n-gram of ``gram`` bytes that starts at each byte, as a number."""
     data = np.frombuffer(text, np.uint8).astype(np.uint64)
-    size = max(0, len(data) - GRAM + 1)
+    size = max(0, len(data) - gram + 1)
     codes = np.zeros(size, np.uint64)
-    for k in range(GRAM):
+    for k in range(gram):
         codes = (codes << np.uint64(8)) | data[k: k + size]
     return codes
 
@@ -65,9 +69,9 @@ def _log_likelihood(count: np.ndarray, total: int, rate: np.ndarray) -> np.ndarr
     return count * np.log(rate) + (total - count) * np.log(1 - rate)
 
 
-def marking_grams(toxic: list[bytes], ordinary: list[bytes], odds: float) -> np.ndarray:
+def marking_grams(toxic: list[bytes], ordinary: list[bytes], gram: int, odds: float) -> np.ndarray:
     """The n-grams that occur in significantly and ``odds`` times more toxic than ordinary texts."""
-    (codes, a), (others, n) = (np.unique(np.concatenate([np.unique(grams(t)) for t in texts]), return_counts=True)
+    (codes, a), (others, n) = (np.unique(np.concatenate([np.unique(grams(t, gram)) for t in texts]), return_counts=True)
                                for texts in (toxic, ordinary))
     place = np.minimum(np.searchsorted(others, codes), len(others) - 1)
     b = np.where(others[place] == codes, n[place], 0)
@@ -78,15 +82,15 @@ def marking_grams(toxic: list[bytes], ordinary: list[bytes], odds: float) -> np.
     return codes[(ratio >= EVIDENCE) & (a / one > odds * (b + 0.5) / (two + 1))]
 
 
-def toxic_passages(toxic: list[bytes], marks: np.ndarray) -> bytes:
+def toxic_passages(toxic: list[bytes], marks: np.ndarray, gram: int) -> bytes:
     """Runs of marking n-grams in toxic text, the most frequent last, without those that add no n-gram."""
     runs: Counter[bytes] = Counter()
     for text in toxic:
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], np.isin(grams(text), marks), [0]])))
-        runs.update(text[a: b + GRAM - 1] for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()))
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], np.isin(grams(text, gram), marks), [0]])))
+        runs.update(text[a: b + gram - 1] for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()))
     covered, chosen, size = set(), [], 0
     for run, _ in sorted(runs.items(), key=lambda item: (-item[1], item[0])):
-        new = set(grams(run).tolist())
+        new = set(grams(run, gram).tolist())
         if not new <= covered and size + len(run) < TOXIC_BYTES:
             covered |= new
             chosen.append(run)
@@ -98,6 +102,7 @@ def toxic_passages(toxic: list[bytes], marks: np.ndarray) -> bytes:
 class ToxicityModel:
     toxic: bytes
     ordinary: bytes
+    gram: int
     least_gain: int = 1
     threshold: float = 1.0
     #: Bytes that a window may save on average before it counts: the allowance for long texts.
@@ -106,7 +111,7 @@ class ToxicityModel:
     def gains(self) -> callable:
         """A function from a text to the bytes that the toxic dictionary saves in each window."""
         params = zstandard.ZstdCompressionParameters.from_level(
-            LEVEL, min_match=GRAM, write_content_size=0, write_checksum=0, write_dict_id=0,
+            LEVEL, min_match=self.gram, write_content_size=0, write_checksum=0, write_dict_id=0,
             format=zstandard.FORMAT_ZSTD1_MAGICLESS)
         toxic, ordinary = (zstandard.ZstdCompressor(compression_params=params, dict_data=zstandard.ZstdCompressionDict(
             content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)).compress for content in (self.toxic, self.ordinary))
@@ -136,9 +141,11 @@ class ToxicityModel:
                 one, two = (np.sort(np.maximum(0, total - allowance * size)) for total, size in zip(sums, sizes))
                 limits = np.unique(one[one > 0])
                 missed, right = np.searchsorted(one, limits) / len(one), np.searchsorted(two, limits) / len(two)
-                quality = (1 - missed) - 5 * (1 - right)
+                quality = (1 - missed) - ORDINARY_ERROR * (1 - right)
                 if len(limits) and quality.max() > best:
-                    best, chosen = quality.max(), (least, limits[quality.argmax()] * 0.99, allowance)
+                    limit = limits[quality.argmax()]
+                    below = two[two < limit].max(initial=0.0)  # halfway to the ordinary text next to it
+                    best, chosen = quality.max(), (least, float(limit + below) / 2, allowance)
         self.least_gain, self.threshold, self.allowance = chosen
         return float(best)
 
@@ -152,8 +159,9 @@ def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel | None:
     words = Counter(word for text in taught[1] for word in text.split())
     common = b" ".join(word for word, _ in reversed(words.most_common(COMMON_WORDS))) + b" " * 8
     best, chosen = -2.0, None
-    for odds in ODDS:
-        model = ToxicityModel(toxic_passages(taught[0], marking_grams(*taught, odds)) + common, common)
+    for gram, odds in product(GRAMS, ODDS):
+        passages = toxic_passages(taught[0], marking_grams(*taught, gram, odds), gram)
+        model = ToxicityModel(passages + common, common, gram)
         gains = model.gains()
         quality = model.calibrate(*([gains(text) for text in texts[::3]] for texts in (toxic, ordinary)))
         if quality > best:
