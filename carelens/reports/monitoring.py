@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.exprs import exact_mean, year_range
 from carelens.operators.sequence import max_before
+from carelens.operators.spreading import partitions_for
 from carelens.plans import sql_text as S
 from carelens.plans.paths import geo_cases, patients
 from carelens.sources.tables import as_tables
@@ -92,11 +93,16 @@ select state, diseaseID, month, diseaseName, n as treatment_count, case when com
 """
 
 
-def _medicine_dates(t, *columns: str) -> DataFrame:
-    """Dated treatments with each medicine that their prescriptions list, once per prescription."""
-    listed = t.prescription_line.select("prescriptionID", "medicineID").distinct()
+def _medicine_dates(t, parts: int, *columns: str) -> DataFrame:
+    """Dated treatments with each medicine that their prescriptions list, once per prescription.
+
+    Every join and the removal of repeated lines run in ``parts`` partitions.
+    """
+    listed = t.prescription_line.select("prescriptionID", "medicineID").repartition(parts, "prescriptionID").distinct()
     dated = t.treatment.where("date is not null").select("treatmentID", "patientID", "date", *columns)
-    return listed.join(t.prescription.select("prescriptionID", "treatmentID"), "prescriptionID").join(dated, "treatmentID")
+    given = t.prescription.select("prescriptionID", "treatmentID").repartition(parts, "treatmentID").join(
+        dated.repartition(parts, "treatmentID"), "treatmentID")
+    return listed.join(given.repartition(parts, "prescriptionID"), "prescriptionID")
 
 
 def substance_side_effect_signals(spark: SparkSession, source, days: int = 365) -> DataFrame:
@@ -108,7 +114,7 @@ def substance_side_effect_signals(spark: SparkSession, source, days: int = 365)
     t = as_tables(spark, source)
     substance = F.upper("substanceName")
     known = t.medicine.select("medicineID", substance.alias("substance")).where("substance != 'NC/NI'")
-    got = _medicine_dates(t).join(known, "medicineID").groupBy("patientID", "substance").agg(F.min("date").alias("got"))
+    got = _medicine_dates(t, partitions_for(t.prescription_line)).join(known, "medicineID").groupBy("patientID", "substance").agg(F.min("date").alias("got"))
     fell = t.treatment.where("date is not null").join(t.disease.select("diseaseID", "diseaseName"), "diseaseID").groupBy(
         "patientID", "diseaseID", "diseaseName").agg(F.min("date").alias("fell"))
     later = F.date_diff("fell", "got")
@@ -135,11 +141,13 @@ def repeat_prescription_medicines(spark: SparkSession, source, days: int = 30) -
     """Per disease, medicines prescribed again to a patient within ``days`` of an earlier prescription.
 
     Prescriptions are counted per patient, medicine, date and disease first, so the
-    window over a patient's dates is bounded by the calendar.
+    window over a patient's dates is bounded by the calendar.  One shuffle by patient and
+    medicine serves that count, the window and the count per patient.
     """
     t = as_tables(spark, source)
-    per_day = _medicine_dates(t, "diseaseID").groupBy("patientID", "medicineID", "diseaseID", "date").agg(
-        F.count(F.lit(1)).alias("n"))
+    parts = partitions_for(t.prescription_line)
+    per_day = _medicine_dates(t, parts, "diseaseID").repartition(parts, "patientID", "medicineID").groupBy(
+        "patientID", "medicineID", "diseaseID", "date").agg(F.count(F.lit(1)).alias("n"))
     recent = Window.partitionBy("patientID", "medicineID").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
     repeats = per_day.withColumn("earlier", F.count(F.lit(1)).over(recent)).where("earlier > 0")
     per_patient = repeats.groupBy("diseaseID", "medicineID", "patientID").agg(F.sum("n").alias("n"))
