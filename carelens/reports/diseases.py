@@ -9,8 +9,9 @@ from carelens.functions.exprs import (
     code_is, is_female, is_male, name_contains, ratio, year_range,
 )
 from carelens.operators.ranking import top_levels
+from carelens.operators.spreading import partitions_for
 from carelens.plans import sql_text as S
-from carelens.plans.paths import cases, geo_cases
+from carelens.plans.paths import cases, geo_cases, patients
 from carelens.sources.tables import as_tables
 
 
@@ -212,10 +213,18 @@ where {S.name_contains('d.diseaseName', 'p')} group by d.diseaseName
 
 
 def household_clusters(spark: SparkSession, source) -> DataFrame:
-    """Per disease, the addresses where more than one distinct patient was treated for it."""
+    """Per disease, the addresses where more than one distinct patient was treated for it.
+
+    Those are the addresses whose smallest and largest patient differ, so no sets of patients are kept.
+    """
     t = as_tables(spark, source)
-    per_home = cases(t).groupBy("diseaseName", "addressID").agg(F.count_distinct("patientID").alias("n"))
-    return per_home.where(F.col("n") > 1).groupBy("diseaseName").agg(F.count(F.lit(1)).alias("address_count"))
+    parts = partitions_for(t.treatment)
+    treated = t.treatment.join(t.disease.select("diseaseID", "diseaseName"), "diseaseID").select("patientID", "diseaseName")
+    homes = patients(t).select("patientID", "addressID")
+    rows = treated.repartition(parts, "patientID").join(homes.repartition(parts, "patientID"), "patientID")
+    per_home = rows.repartition(parts, "diseaseName", "addressID").groupBy("diseaseName", "addressID").agg(
+        F.min("patientID").alias("first"), F.max("patientID").alias("last"))
+    return per_home.where("first < last").groupBy("diseaseName").agg(F.count(F.lit(1)).alias("address_count"))
 
 
 HOUSEHOLD_CLUSTERS_SQL = f"""

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from carelens.operators import spreading
-from carelens.reports import monitoring
+from carelens.reports import diseases, monitoring
 from carelens.sources.tables import HealthTables
 
 
@@ -49,3 +49,9 @@ def test_repeat_prescriptions_are_spread_by_row_count(spark, tables):
     assert _partitions(found, "prescriptionID") == {24}  # 240 lines
     assert _partitions(found, "patientID", "medicineID") == {24}
     assert [tuple(r) for r in found.collect()] == [(2, 7, "B", "P", 60, 60)]
+
+
+def test_household_clusters_are_spread_by_row_count(spark, tables):
+    found = diseases.household_clusters(spark, tables)
+    assert _partitions(found, "diseaseName", "addressID") == {12}  # 120 treatments
+    assert sorted(tuple(r) for r in found.collect()) == [("A", 30), ("B", 30)]
