@@ -109,13 +109,17 @@ def substance_side_effect_signals(spark: SparkSession, source, days: int = 365)
     """Per substance and disease, patients first treated for the disease after and before first getting the substance.
 
     Only first dates at most ``days`` apart count.  A ratio well above 1 is a signal to look into.
-    A patient's dates are reduced to one per substance and one per disease before they meet.
+    A patient's dates are reduced to one per substance and one per disease before they meet;
+    one shuffle by patient serves both that and the join.
     """
     t = as_tables(spark, source)
+    parts = partitions_for(t.prescription_line)
     substance = F.upper("substanceName")
     known = t.medicine.select("medicineID", substance.alias("substance")).where("substance != 'NC/NI'")
-    got = _medicine_dates(t, partitions_for(t.prescription_line)).join(known, "medicineID").groupBy("patientID", "substance").agg(F.min("date").alias("got"))
-    fell = t.treatment.where("date is not null").join(t.disease.select("diseaseID", "diseaseName"), "diseaseID").groupBy(
+    got = _medicine_dates(t, parts).join(known, "medicineID").select("patientID", "substance", "date").repartition(
+        parts, "patientID").groupBy("patientID", "substance").agg(F.min("date").alias("got"))
+    fell = t.treatment.where("date is not null").join(t.disease.select("diseaseID", "diseaseName"), "diseaseID").select(
+        "patientID", "diseaseID", "diseaseName", "date").repartition(parts, "patientID").groupBy(
         "patientID", "diseaseID", "diseaseName").agg(F.min("date").alias("fell"))
     later = F.date_diff("fell", "got")
     pairs = got.join(fell, "patientID").groupBy("substance", "diseaseID", "diseaseName").agg(

@@ -55,3 +55,9 @@ def test_household_clusters_are_spread_by_row_count(spark, tables):
     found = diseases.household_clusters(spark, tables)
     assert _partitions(found, "diseaseName", "addressID") == {12}  # 120 treatments
     assert sorted(tuple(r) for r in found.collect()) == [("A", 30), ("B", 30)]
+
+
+def test_side_effect_signals_are_spread_by_row_count(spark, tables):
+    found = monitoring.substance_side_effect_signals(spark, tables)
+    assert _partitions(found, "prescriptionID") == _partitions(found, "patientID") == {24}  # 240 lines
+    assert [tuple(r) for r in found.collect()] == [("S", 2, "B", 60, 0, None)]
