stream_stock_change_log: move updates and log entries less often

Symptom: A stream over 1.43 million stock updates wrote 269 MB of shuffle data and read 329 MB, about ten times its input.
Evidence: The stage list showed the updates deduplicated twice (once only to look up an empty state), carrying an unused timestamp, every new id shuffled to test it for repeats, and the whole log sent to one task when it was read.
Fix: Look up earlier quantities only when there are any, by the keys of the updates; drop the timestamp first; count distinct ids with bitmaps; broadcast the list of newest attempts, which has one row per batch folder whatever the number of entries.
Effect: at 1 GB of input CPU 500 -> 521 s, shuffle 2.71 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.57 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1932 -> 1961 s, shuffle 16.07 -> 10.32 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 3.45 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 442 -> 378 s, shuffle 2.34 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.50 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -104,14 +104,18 @@ class LogTable:
             return None
 
     def read(self, before: Batch | None = None) -> DataFrame:
-        """All entries; with ``before``, without those of that batch and of later ones of its stream."""
+        """All entries; with ``before``, without those of that batch and of later ones of its stream.
+
+        The newest attempts are one row per batch folder, however many entries there are, so they
+        are broadcast and the entries stay where they are read.
+        """
         rows = self._attempts()
         if rows is None:
             return self.spark.createDataFrame([], self.schema)
         if before:
             rows = rows.where((F.col("stream") != before[0]) | (F.col("batch") < before[1]))
         newest = rows.groupBy("stream", "batch").agg(F.max("attempt").alias("attempt"))
-        return rows.join(newest, ["stream", "batch", "attempt"], "left_semi").select(*self.schema.fieldNames())
+        return rows.join(F.broadcast(newest), ["stream", "batch", "attempt"], "left_semi").select(*self.schema.fieldNames())
 
     def last_key(self, before: Batch | None = None) -> int:
         """The largest key in the log; 0 for an empty one."""
@@ -141,12 +145,18 @@ class LogTable:
 
 
 def check_log_rows(rows: DataFrame, key: str, after: int, rules: Sequence[str] = ()) -> None:
-    """Refuse rows with nulls, with keys that repeat or don't follow ``after``, or that break a rule."""
+    """Refuse rows with nulls, with keys that repeat or don't follow ``after``, or that break a rule.
+
+    Distinct keys are counted exactly with bitmaps of 32,768 neighbouring keys each, since a log's
+    keys lie close together; a shuffle then moves about one bit per key.
+    """
     nulls = sum((F.count_if(F.col(c).isNull()) for c in rows.columns), F.lit(0))
     broken = [F.count_if(~F.expr(rule)).alias(f"rule{i}") for i, rule in enumerate(rules)]
-    found = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("keys"), F.min(key).alias("low"),
-                     nulls.alias("nulls"), *broken).first()
-    if found["n"] == 0:
+    ranges = rows.groupBy(F.bitmap_bucket_number(key)).agg(
+        F.count(F.lit(1)).alias("n"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key))).alias("keys"),
+        F.min(key).alias("low"), nulls.alias("nulls"), *broken)
+    found = ranges.agg(F.min("low").alias("low"), *[F.sum(c).alias(c) for c in ranges.columns[1:] if c != "low"]).first()
+    if not found["n"]:
         return
     if found["nulls"]:
         raise LogRowsRejected(f"{found['nulls']} null values in new log rows")

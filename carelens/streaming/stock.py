@@ -68,6 +68,7 @@ def build_change_log(accepted: DataFrame, state: DataFrame | None, start: int) -
     that seq are skipped, and that quantity replaces the stock quantity as the
     starting point.
     """
+    accepted = accepted.select("seq", *KEYS, "quantity", "stock_quantity")
     if state is not None:
         logged = state.select(*KEYS, F.col("seq").alias("_seq"), F.col("quantity").alias("_logged"))
         accepted = accepted.join(logged, KEYS, "left").where("_seq is null or seq > _seq").withColumn(
@@ -100,15 +101,17 @@ class LastUpdates:
     def __init__(self, log: LogTable):
         self.table = LogTable(log.spark, f"{log.path}-last", self.SCHEMA, "seq")
 
-    def before(self, batch: Batch) -> tuple[DataFrame, int]:
-        """The newest generation as it was before ``batch``, and its number."""
+    def before(self, batch: Batch) -> tuple[DataFrame | None, int]:
+        """The newest generation as it was before ``batch``, None if nothing was logged yet, and its number."""
         rows = self.table.read(batch)
-        newest = rows.agg(F.max("generation")).first()[0] or 0
+        newest = rows.agg(F.max("generation")).first()[0]
+        if newest is None:
+            return None, 0
         return rows.where(F.col("generation") == newest).drop("generation"), newest
 
-    def save(self, changes: DataFrame, before: DataFrame, generation: int, stock: DataFrame, batch: Batch) -> None:
+    def save(self, changes: DataFrame, before: DataFrame | None, generation: int, stock: DataFrame, batch: Batch) -> None:
         rows = changes.select(*KEYS, "seq", F.col("new_quantity").alias("quantity"))
-        if before.count() > stock.count():
+        if before is not None and before.count() > stock.count():
             rows, generation = before.union(rows), generation + 1
         last = rows.groupBy(*KEYS).agg(F.max(F.struct("seq", "quantity")).alias("last")).select(*KEYS, "last.*")
         self.table.put(last.withColumn("generation", F.lit(generation).cast("bigint")), batch)
@@ -123,7 +126,8 @@ def log_stock_changes(log: LogTable, updates: DataFrame, stock: DataFrame, batch
     batch, state = batch or log.next_load(), LastUpdates(log)
     known, generation = state.before(batch)
     accepted = split_updates(updates, stock)[0]
-    concerned = known.join(accepted.select(*KEYS).distinct(), KEYS, "left_semi").groupBy(*KEYS).agg(
+    concerned = None if known is None else known.join(
+        updates.select(*KEYS).distinct(), KEYS, "left_semi").groupBy(*KEYS).agg(
         F.max(F.struct("seq", "quantity")).alias("last")).select(*KEYS, "last.*")
     changes = log.append(build_change_log(accepted, concerned, log.last_key(batch) + 1), batch)
     state.save(changes, known, generation, stock, batch)

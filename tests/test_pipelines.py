@@ -215,6 +215,29 @@ def test_log_rejects_bad_rows(spark):
     assert [tuple(r) for r in log.read().collect()] == [(6, 1, 3)]
 
 
+def test_log_tells_repeated_keys_from_near_ones(spark):
+    log = _log(spark)
+    keys = [1, 2, 32768, 32769, 65536, 65537, 10**12]
+    log.append(_rows(spark, *((k, 7, 1) for k in keys)).repartition(4))
+    assert log.last_key() == 10**12
+    for k in (1, 32768, 32769):
+        again = _rows(spark, *((10**12 + i, 7, 1) for i in [*keys, k])).repartition(5)
+        with pytest.raises(LogRowsRejected, match="duplicate id"):
+            log.append(again)
+    assert log.read().count() == len(keys)
+
+
+def test_reading_a_log_leaves_its_entries_in_place(spark):
+    log = _log(spark)
+    log.append(_rows(spark, (1, 7, 1), (2, 7, 1)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a log too large to broadcast
+    try:
+        plan = log.read()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_places_log_accepts_cities_and_states_only(spark):
     log = places.places_log(spark, os.path.join(_scratch(), "log"))
 
