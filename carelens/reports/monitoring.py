substance_side_effect_signals: filter lines first and shuffle ids, not names

Symptom: A run over 6.1 million prescription lines wrote and read 255 MB of shuffle data, about four times its input.
Evidence: The largest shuffles carried all lines, 37% of them without a known substance, and then a substance or disease name on every row sent to its patient.
Fix: Leave out lines without a known substance before the first shuffle, add names after the shuffle by patient or to the finished counts, and drop date pairs that are too far apart before they are counted. The medicines, a fixed table, are broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 546 -> 444 s, shuffle 2.57 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 288 -> 288 MB; at 6 GB of input CPU 2670 -> 1778 s, shuffle 16.36 -> 11.88 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 457 -> 350 s, shuffle 2.34 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 267 -> 267 MB.

@@ -93,12 +93,12 @@ select state, diseaseID, month, diseaseName, n as treatment_count, case when com
 """
 
 
-def _medicine_dates(t, parts: int, *columns: str) -> DataFrame:
-    """Dated treatments with each medicine that their prescriptions list, once per prescription.
+def _medicine_dates(t, lines: DataFrame, parts: int, *columns: str) -> DataFrame:
+    """Dated treatments with each medicine that their prescriptions list in ``lines``, once per prescription.
 
     Every join and the removal of repeated lines run in ``parts`` partitions.
     """
-    listed = t.prescription_line.select("prescriptionID", "medicineID").repartition(parts, "prescriptionID").distinct()
+    listed = lines.select("prescriptionID", "medicineID").repartition(parts, "prescriptionID").distinct()
     dated = t.treatment.where("date is not null").select("treatmentID", "patientID", "date", *columns)
     given = t.prescription.select("prescriptionID", "treatmentID").repartition(parts, "treatmentID").join(
         dated.repartition(parts, "treatmentID"), "treatmentID")
@@ -110,22 +110,27 @@ def substance_side_effect_signals(spark: SparkSession, source, days: int = 365)
 
     Only first dates at most ``days`` apart count.  A ratio well above 1 is a signal to look into.
     A patient's dates are reduced to one per substance and one per disease before they meet;
-    one shuffle by patient serves both that and the join.
+    one shuffle by patient serves both that and the join.  Lines without a known substance are
+    left out before any shuffle, and the shuffles carry ids instead of names.  The medicines are
+    broadcast: their number does not grow with patients and prescriptions.
     """
     t = as_tables(spark, source)
     parts = partitions_for(t.prescription_line)
     substance = F.upper("substanceName")
-    known = t.medicine.select("medicineID", substance.alias("substance")).where("substance != 'NC/NI'")
-    got = _medicine_dates(t, parts).join(known, "medicineID").select("patientID", "substance", "date").repartition(
-        parts, "patientID").groupBy("patientID", "substance").agg(F.min("date").alias("got"))
-    fell = t.treatment.where("date is not null").join(t.disease.select("diseaseID", "diseaseName"), "diseaseID").select(
-        "patientID", "diseaseID", "diseaseName", "date").repartition(parts, "patientID").groupBy(
-        "patientID", "diseaseID", "diseaseName").agg(F.min("date").alias("fell"))
+    known = F.broadcast(t.medicine.select("medicineID", substance.alias("substance")).where("substance != 'NC/NI'"))
+    lines = t.prescription_line.join(known, "medicineID", "left_semi")
+    got = _medicine_dates(t, lines, parts).select("patientID", "medicineID", "date").repartition(
+        parts, "patientID").join(known, "medicineID").groupBy("patientID", "substance").agg(F.min("date").alias("got"))
+    fell = t.treatment.where("date is not null").join(t.disease, "diseaseID", "left_semi").select(
+        "patientID", "diseaseID", "date").repartition(parts, "patientID").groupBy(
+        "patientID", "diseaseID").agg(F.min("date").alias("fell"))
     later = F.date_diff("fell", "got")
-    pairs = got.join(fell, "patientID").groupBy("substance", "diseaseID", "diseaseName").agg(
-        F.count_if(later.between(1, days)).alias("after_count"), F.count_if(later.between(-days, -1)).alias("before_count"))
-    return pairs.where("after_count + before_count > 0").withColumn(
-        "sequence_ratio", F.try_divide("after_count", "before_count"))
+    near = got.join(fell, "patientID").where(later.between(-days, days) & (later != 0))
+    pairs = near.groupBy("substance", "diseaseID").agg(
+        F.count_if(later > 0).alias("after_count"), F.count_if(later < 0).alias("before_count"))
+    return pairs.join(t.disease.select("diseaseID", "diseaseName").distinct(), "diseaseID").select(
+        "substance", "diseaseID", "diseaseName", "after_count", "before_count",
+        F.try_divide("after_count", "before_count").alias("sequence_ratio"))
 
 
 SUBSTANCE_SIDE_EFFECT_SIGNALS_SQL = """
@@ -150,7 +155,7 @@ def repeat_prescription_medicines(spark: SparkSession, source, days: int = 30) -
     """
     t = as_tables(spark, source)
     parts = partitions_for(t.prescription_line)
-    per_day = _medicine_dates(t, parts, "diseaseID").repartition(parts, "patientID", "medicineID").groupBy(
+    per_day = _medicine_dates(t, t.prescription_line, parts, "diseaseID").repartition(parts, "patientID", "medicineID").groupBy(
         "patientID", "medicineID", "diseaseID", "date").agg(F.count(F.lit(1)).alias("n"))
     recent = Window.partitionBy("patientID", "medicineID").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
     repeats = per_day.withColumn("earlier", F.count(F.lit(1)).over(recent)).where("earlier > 0")

@@ -61,3 +61,36 @@ def test_side_effect_signals_are_spread_by_row_count(spark, tables):
     found = monitoring.substance_side_effect_signals(spark, tables)
     assert _partitions(found, "prescriptionID") == _partitions(found, "patientID") == {24}  # 240 lines
     assert [tuple(r) for r in found.collect()] == [("S", 2, "B", 60, 0, None)]
+
+
+def _shuffled_columns(df, key):
+    """Names of the columns that each shuffle by ``key`` moves."""
+    plan = df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    found = re.findall(rf"Exchange\s+Input \[\d+\]: \[(.*?)\]\s+Arguments: hashpartitioning\({key}#", plan)
+    return sorted(re.sub(r"#\d+L?", "", columns) for columns in found)
+
+
+def test_side_effect_signals_shuffle_no_names_by_patient(spark, tables):
+    found = monitoring.substance_side_effect_signals(spark, tables)
+    assert _shuffled_columns(found, "patientID") == ["patientID, diseaseID, date", "patientID, medicineID, date"]
+
+
+def test_side_effect_signals_with_repeated_ids_and_unknown_references(spark, tables):
+    def more(name, *rows):
+        frame = getattr(tables, name)
+        return frame.union(spark.createDataFrame(rows, frame.schema))
+
+    def medicine(key, substance):
+        return (key, "M", "P", None, substance, 1, "I", "N", "N", "N", None)
+
+    day = datetime.date(2021, 1, 11)
+    odd = HealthTables.from_frames(
+        spark, person=tables.person, prescription=tables.prescription,
+        treatment=more("treatment", (1000, day, 1, None, None), (1001, day, 1, 99, None), (1002, None, 1, 1, None)),
+        disease=more("disease", (2, "B", None), (2, "C", None)),
+        medicine=more("medicine", medicine(7, "S"), medicine(7, "t"), medicine(8, "nc/ni")),
+        prescription_line=more("prescription_line", (0, 8, 1), (0, 99, 1), (5000, 7, 1)))
+    found = monitoring.substance_side_effect_signals(spark, odd)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (substance, 2, name, 60, 0, None) for substance in "ST" for name in "BC"]
