treatment_history: join what adds most columns last

Symptom: Joining 2.1 million treatments wrote 474 MB of shuffle data and read 483 MB, about six times the input.
Evidence: Treatments were shuffled four times, by patient, address, claim and treatment, and the last two shuffles carried names, places and plans on every row (105 and 186 MB).
Fix: Join prescriptions, then claims, then patients who already have their home address, and the small disease and plan tables at the end. Treatments are shuffled three times while their rows are short.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 564 -> 477 s, shuffle 4.93 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.82 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 1908 -> 1876 s, shuffle 29.88 -> 16.39 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 4.90 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 489 -> 463 s, shuffle 4.65 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.81 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 570 -> 605 MB.

@@ -18,20 +18,23 @@ def treatment_history(spark: SparkSession, source, output_path: str | None = Non
 
     One row per treatment, with nulls for what is not found; other reports can read it instead of
     repeating the joins.  With ``output_path`` it is also written there as a Parquet table.
-    Lines are summed per prescription, and prescriptions per treatment, before the joins.
+    Lines are summed per prescription, and prescriptions per treatment, before the joins.  Patients
+    get their home before they meet their treatments, and what adds most columns is joined last,
+    so that treatments are moved while their rows are short.
     """
     t = as_tables(spark, source)
     person = patients(t).select("patientID", F.col("patientID").alias("personID"), "gender", "dob",
                                 F.col("addressID").alias("home_addressID"))
     home = t.address.select(F.col("addressID").alias("home_addressID"), "city", "state")
+    patient = person.join(home, "home_addressID", "left")
     claim = t.claim.select("claimID", F.lit(True).alias("found"), "UIN", "balance")
     plan = t.insurance_plan.select("UIN", "planName", "companyID", "companyName")
     lines = t.prescription_line.groupBy("prescriptionID").agg(F.sum("quantity").alias("units"))
     given = t.prescription.join(lines, "prescriptionID", "left").groupBy("treatmentID").agg(
         F.count(F.lit(1)).alias("prescriptions"), F.sum("units").alias("units"))
-    rows = t.treatment.join(person, "patientID", "left").join(home, "home_addressID", "left").join(
-        t.disease.select("diseaseID", "diseaseName"), "diseaseID", "left").join(claim, "claimID", "left").join(
-        plan, "UIN", "left").join(given, "treatmentID", "left")
+    rows = t.treatment.join(given, "treatmentID", "left").join(claim, "claimID", "left").join(
+        patient, "patientID", "left").join(t.disease.select("diseaseID", "diseaseName"), "diseaseID", "left").join(
+        plan, "UIN", "left")
     history = rows.select(
         "treatmentID", "date", "patientID", "personID", "gender", "dob", "home_addressID", "city", "state",
         "diseaseID", "diseaseName", "claimID", F.coalesce("found", F.lit(False)).alias("claim_found"), "UIN", "balance",

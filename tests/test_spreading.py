@@ -7,6 +7,7 @@ import pytest
 
 from carelens.operators import spreading
 from carelens.reports import diseases, monitoring
+from carelens.sources.schema import schema_of
 from carelens.sources.tables import HealthTables
 
 
@@ -94,3 +95,32 @@ def test_side_effect_signals_with_repeated_ids_and_unknown_references(spark, tab
     found = monitoring.substance_side_effect_signals(spark, odd)
     assert sorted(tuple(r) for r in found.collect()) == [
         (substance, 2, name, 60, 0, None) for substance in "ST" for name in "BC"]
+
+
+def test_treatment_history_moves_short_treatments(spark, tables):
+    found = monitoring.treatment_history(spark, tables)
+    by_claim = _shuffled_columns(found, "claimID")
+    assert any("treatmentID" in columns for columns in by_claim)
+    assert not any("city" in columns or "gender" in columns for columns in by_claim + _shuffled_columns(found, "treatmentID"))
+    assert not any("treatmentID" in columns for columns in _shuffled_columns(found, "home_addressID"))
+
+
+def test_treatment_history_with_repeated_ids_and_unknown_references(spark):
+    day = datetime.date(2021, 1, 1)
+    rows = {
+        "treatment": [(1, day, 5, 1, 9), (2, None, 6, None, 9), (3, day, 7, 8, None), (3, day, 99, 1, 98)],
+        "person": [(5, "P", "male", 1, (5, day)), (5, "Q", "female", 1, (5, day)), (6, "R", "male", None, (6, day)),
+                   (7, "S", "male", 1, None)],
+        "address": [(1, "Utrecht", "UT", None), (1, "Zeist", "UT", None)],
+        "disease": [(1, "A", None)],
+        "claim": [(9, "u", None)],
+        "prescription": [(1, 3, 1), (2, 3, 1), (3, None, 1)],
+        "prescription_line": [(1, 7, 4), (1, 7, 4), (2, 7, None), (None, 7, 5)]}
+    odd = HealthTables.from_frames(spark, **{name: spark.createDataFrame(r, schema_of(name)) for name, r in rows.items()})
+    found = monitoring.treatment_history(spark, odd).select(
+        "treatmentID", "personID", "gender", "city", "diseaseName", "UIN", "claim_found", "prescription_count", "prescribed_quantity")
+    assert sorted((tuple(r) for r in found.collect()), key=str) == [
+        *[(1, 5, gender, city, "A", "u", True, 0, 0) for gender in ("female", "male") for city in ("Utrecht", "Zeist")],
+        (2, 6, "male", None, None, "u", True, 0, 0),
+        (3, None, None, None, "A", None, False, 2, 8),
+        (3, None, None, None, None, None, False, 2, 8)]
