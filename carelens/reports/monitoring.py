treatment_history: keep treatments without a claim out of the claim join

Symptom: With 21 million treatments, one task of the claim join needed 877 MB while the others needed far less.
Evidence: 38% of those treatments have no claim, and a join by claim brings all rows with a missing key into one task.
Fix: Join claims to the treatments that have one, and add the others afterwards. The treatment table is scanned twice for it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 564 -> 477 s, shuffle 4.93 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.82 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 1908 -> 1876 s, shuffle 29.88 -> 16.39 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 4.90 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 489 -> 463 s, shuffle 4.65 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.81 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 570 -> 605 MB.

@@ -20,7 +20,8 @@ def treatment_history(spark: SparkSession, source, output_path: str | None = Non
     repeating the joins.  With ``output_path`` it is also written there as a Parquet table.
     Lines are summed per prescription, and prescriptions per treatment, before the joins.  Patients
     get their home before they meet their treatments, and what adds most columns is joined last,
-    so that treatments are moved while their rows are short.
+    so that treatments are moved while their rows are short.  Treatments without a claim stay out
+    of the join with claims, where their missing key would bring them all into one task.
     """
     t = as_tables(spark, source)
     person = patients(t).select("patientID", F.col("patientID").alias("personID"), "gender", "dob",
@@ -32,9 +33,10 @@ def treatment_history(spark: SparkSession, source, output_path: str | None = Non
     lines = t.prescription_line.groupBy("prescriptionID").agg(F.sum("quantity").alias("units"))
     given = t.prescription.join(lines, "prescriptionID", "left").groupBy("treatmentID").agg(
         F.count(F.lit(1)).alias("prescriptions"), F.sum("units").alias("units"))
-    rows = t.treatment.join(given, "treatmentID", "left").join(claim, "claimID", "left").join(
-        patient, "patientID", "left").join(t.disease.select("diseaseID", "diseaseName"), "diseaseID", "left").join(
-        plan, "UIN", "left")
+    claimed = t.treatment.where("claimID is not null").join(claim, "claimID", "left")
+    rows = claimed.unionByName(t.treatment.where("claimID is null"), allowMissingColumns=True).join(
+        given, "treatmentID", "left").join(patient, "patientID", "left").join(
+        t.disease.select("diseaseID", "diseaseName"), "diseaseID", "left").join(plan, "UIN", "left")
     history = rows.select(
         "treatmentID", "date", "patientID", "personID", "gender", "dob", "home_addressID", "city", "state",
         "diseaseID", "diseaseName", "claimID", F.coalesce("found", F.lit(False)).alias("claim_found"), "UIN", "balance",

@@ -105,6 +105,12 @@ def test_treatment_history_moves_short_treatments(spark, tables):
     assert not any("treatmentID" in columns for columns in _shuffled_columns(found, "home_addressID"))
 
 
+def test_treatment_history_joins_claims_to_claimed_treatments_only(spark, tables):
+    plan = monitoring.treatment_history(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    join = r"Join LeftOuter, \(claimID#\d+L = claimID#\d+L\)\n"
+    assert re.search(join + r"(.*:- Project .*\n)?.*Filter isnotnull\(claimID#", plan)
+
+
 def test_treatment_history_with_repeated_ids_and_unknown_references(spark):
     day = datetime.date(2021, 1, 1)
     rows = {
